@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from enrolkit.operators.dimension import INSTITUTION_KEYS, parent_unit_attach
 from enrolkit.operators.lookups import Lookups
 from enrolkit.sources.extracts import schema_conform
 from enrolkit.sources.tables import RefData, read_table
@@ -34,5 +35,52 @@ class Inputs:
     def lk(self) -> Lookups:
         return Lookups(self.ref)
 
+    @cached_property
+    def ingested(self) -> DataFrame:
+        from enrolkit.plans.ingest import ingest_fact
+
+        return ingest_fact(self.raw, self.lk)
+
+    def institution_keys(self) -> DataFrame:
+        """Distinct institution keys of the conformed fact, parent unit attached."""
+        fact = self.conformed.select("rentree", "source", "etabli", "compos", "cometa", "comins")
+        return parent_unit_attach(fact, self.lk).select(*INSTITUTION_KEYS).distinct()
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
+
+
+class Pipeline(Inputs):
+    """The stages of the whole workload over one set of input tables, each built once."""
+
+    @cached_property
+    def dimension(self):
+        from enrolkit.plans.clean import institution_dimension
+
+        return institution_dimension(self.ingested, self.lk)
+
+    @cached_property
+    def teacher_schools(self):
+        from enrolkit.plans.clean import teacher_dimension
+
+        return teacher_dimension(self.ingested, self.lk)
+
+    @cached_property
+    def cleaned(self) -> DataFrame:
+        from enrolkit.plans.clean import clean_fact
+        from enrolkit.session import materialize
+
+        return materialize(clean_fact(self.ingested, self.lk, self.dimension, self.teacher_schools))
+
+    @cached_property
+    def cube(self) -> DataFrame:
+        from enrolkit.plans.publish import labelled_cube
+
+        return labelled_cube(self.cleaned, self.lk)
+
+    @cached_property
+    def od(self) -> DataFrame:
+        from enrolkit.operators.summaries import od_rollup
+        from enrolkit.session import materialize
+
+        return materialize(od_rollup(self.cube))

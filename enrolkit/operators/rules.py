@@ -67,11 +67,13 @@ def diploma_attributes(df: DataFrame, lk: Lookups) -> DataFrame:
 
 
 # -- J17 -------------------------------------------------------------------------------------
-def discipline_hierarchy(df: DataFrame, lk: Lookups) -> DataFrame:
-    """Sectors 44-48 become 39, unknown sectors 99; adds `discipli` and `groupe`."""
+RECODED_SECTORS = ("44", "45", "46", "47", "48")
+
+
+def sector_recode(df: DataFrame, lk: Lookups) -> DataFrame:
+    """Sectors 44-48 become 39, sectors unknown to SECTDIS become 99; adds `discipli`."""
     sect = lk.sheet_dict("SECTDIS", ["sectdis"], ["discipline"])
-    groups = lk.sheet_dict("GROUPE_CORRECTIF", ["value1_in"], ["value_out"])
-    s = F.when(F.col("sectdis").isin("44", "45", "46", "47", "48"), F.lit("39")).otherwise(F.col("sectdis"))
+    s = F.when(F.col("sectdis").isin(*RECODED_SECTORS), F.lit("39")).otherwise(F.col("sectdis"))
     out = df.withColumn("sectdis", s)
     known = sect.derive(sect.df.withColumn("_known", F.lit(True)))
     out = lookup(out, known, [(F.col("sectdis"), "sectdis")], {"_known": "_known", "_disc": "discipline"})
@@ -80,11 +82,22 @@ def discipline_hierarchy(df: DataFrame, lk: Lookups) -> DataFrame:
             "sectdis": F.when(F.col("_known"), F.col("sectdis")).otherwise(F.lit("99")),
             "discipli": F.when(F.col("_known"), F.col("_disc")),
         }
-    ).drop("_known", "_disc")
-    out = lookup(out, groups, [(F.col("sectdis"), "value1_in")], {"_grp": "value_out"})
+    )
+    return out.drop("_known", "_disc")
+
+
+def discipline_group(df: DataFrame, lk: Lookups) -> DataFrame:
+    """Discipline group of the sector from GROUPE_CORRECTIF; NULL when unmapped."""
+    groups = lk.sheet_dict("GROUPE_CORRECTIF", ["value1_in"], ["value_out"])
+    out = lookup(df, groups, [(F.col("sectdis"), "value1_in")], {"_grp": "value_out"})
     return out.withColumn("groupe", F.col("_grp")).drop("_grp")
 
 
+def discipline_hierarchy(df: DataFrame, lk: Lookups) -> DataFrame:
+    """Sector recode, discipline and discipline group."""
+    return discipline_group(sector_recode(df, lk), lk)
+
+
 # -- P6 --------------------------------------------------------------------------------------
 # Code-list domains of the clamp rule: column -> (list, code field, default).
 CLAMPS: dict[str, tuple[str, str, str]] = {
@@ -452,12 +465,18 @@ def headcount_measures(df: DataFrame, lk: Lookups | None = None) -> DataFrame:
     )
 
 
-# The ordered cleaning rules, as (name, step).
+def echang_clamp(df: DataFrame, lk: Lookups | None = None) -> DataFrame:
+    """The exchange-programme clamp step; by survey practice it leaves `echang` unchanged."""
+    return df
+
+
+# The 32 ordered cleaning rules, as (name, step).
 RULES: list[tuple[str, Callable[[DataFrame, Lookups], DataFrame]]] = [
     ("main_flag_repair", main_flag_repair),
     ("diploma_impute", diploma_impute),
     ("diploma_attributes", diploma_attributes),
-    ("discipline_hierarchy", discipline_hierarchy),
+    ("sector_recode", sector_recode),
+    ("discipline_group", discipline_group),
     ("clamp_niveau", clamp_step("niveau")),
     ("cycle_rules", cycle_rules),
     ("clamp_curpar", clamp_step("curpar")),
@@ -466,6 +485,7 @@ RULES: list[tuple[str, Callable[[DataFrame, Lookups], DataFrame]]] = [
     ("clamp_degetu", clamp_step("degetu")),
     ("doctoral_number", doctoral_number),
     ("clamp_exoins", clamp_step("exoins")),
+    ("clamp_echang", echang_clamp),
     ("school_diploma_code", school_diploma_code),
     ("school_diploma_group", school_diploma_group),
     ("origin_reconcile", origin_reconcile),

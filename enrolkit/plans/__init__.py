@@ -1,0 +1 @@
+"""End-to-end pipelines: ingest, institution dimension, cleaning and publication."""

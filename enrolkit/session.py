@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution (partition coalescing and
@@ -46,10 +47,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a small derived table so later joins re-read it, not recompute it.
 
     Uses a reliable checkpoint in the shared checkpoint folder, so the result
-    survives the loss of an executor.  Without a configured folder the plan is
-    returned unchanged (it stays correct, only recomputed).
+    survives the loss of an executor.  Without a configured folder the table is
+    only cached (a lost block is recomputed from its lineage).
     """
     spark = df.sparkSession
     if ensure_checkpoint_dir(spark) is None:
-        return df
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
     return df.checkpoint(eager=True)

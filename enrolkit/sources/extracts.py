@@ -67,10 +67,24 @@ def source_coverage(raw: DataFrame) -> DataFrame:
     return both.select("rentree", "source", n.alias("n_rows"), status.alias("status"))
 
 
-def keep_expected(fact: DataFrame, coverage: DataFrame) -> DataFrame:
-    """Keep fact rows whose (rentree, source) pair is expected (a broadcast semi-join on a tiny table)."""
-    pairs = coverage.where(F.col("status") != "unexpected").select("rentree", "source")
-    return fact.join(F.broadcast(pairs), ["rentree", "source"], "left_semi")
+def expected_pair(rentree, source):
+    """True when (rentree, source) is in the expected calendar.
+
+    Every found year is at most the latest found year, so the open-ended
+    sources need no knowledge of that year: the test is a plain predicate.
+    """
+    cond = F.lit(False)
+    for src, first, last in EXPECTED_SOURCES:
+        c = (source == src) & (rentree >= first)
+        if last is not None:
+            c = c & (rentree <= last)
+        cond = cond | c
+    return F.coalesce(cond, F.lit(False))
+
+
+def keep_expected(fact: DataFrame) -> DataFrame:
+    """Keep fact rows of expected (rentree, source) pairs; a filter, so no shuffle."""
+    return fact.where(expected_pair(F.col("rentree"), F.col("source")))
 
 
 def _raw_columns(raw: DataFrame) -> dict[str, str]:
