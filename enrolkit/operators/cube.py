@@ -54,7 +54,8 @@ def base_cube(cleaned: DataFrame, first_year: int = CUBE_FIRST_YEAR) -> DataFram
             "avance_retard": keys["avance_retard"],
         }
     ).withColumn("sexe", keys["sexe_out"])
-    rows = rows.withColumnsRenamed(CUBE_RENAMES)
+    # the published `niveau` is the level group: the declared level gives way
+    rows = rows.drop(*[c for c in CUBE_RENAMES.values() if c in rows.columns]).withColumnsRenamed(CUBE_RENAMES)
     sums = [F.sum(F.col(m)).cast("long").alias(m) for m in OD_VARS_NUM_INIT]
     groups = [
         F.sum(F.when(F.col(g) == 1, F.col("eff_ss_cpge")).otherwise(F.lit(0))).cast("long").alias(g) for g in GROUP_MEASURES
@@ -102,8 +103,9 @@ def fill_blank_text(df: DataFrame) -> DataFrame:
 
 
 def blanks_to_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """'' becomes NULL on the given columns that exist."""
-    return df.withColumns({c: blank_to_null(F.col(c)) for c in columns if c in df.columns})
+    """'' becomes NULL on the given text columns that exist."""
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    return df.withColumns({c: blank_to_null(F.col(c)) for c in columns if c in texts})
 
 
 # Label sheets joined to the cube, each on its lower-cased name, and the

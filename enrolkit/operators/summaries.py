@@ -236,9 +236,10 @@ def teacher_school_summary(od: DataFrame) -> DataFrame:
         *[F.sum(m).cast("long").alias(m) for m in TEACHER_MEASURES]
     )
     cats = categories(rows, XTAB_TEACHER)
-    cells = rows.groupBy(F.col("rentree").alias("_r"), F.col("form_ens_id_paysage").alias("_s")).agg(
-        *crosstab_columns(cats, [(d, "eff_ss_cpge", d) for d in XTAB_TEACHER])
-    )
+    school = rows.groupBy(F.col("rentree").alias("_r"), F.col("form_ens_id_paysage").alias("_s"))
+    xtab = crosstab_columns(cats, [(d, "eff_ss_cpge", d) for d in XTAB_TEACHER])
+    # with no teacher-school rows there are no categories, hence no cells
+    cells = school.agg(*xtab) if xtab else school.agg(F.count(F.lit(1)).alias("_n")).drop("_n")
     out = totals.join(cells, (totals["rentree"] == cells["_r"]) & (totals["form_ens_id_paysage"] == cells["_s"]), "left")
     out = out.drop("_r", "_s").withColumnRenamed("form_ens_id_paysage", "composante_id_paysage")
     return rename_by_map(out, "names_vars_num")
