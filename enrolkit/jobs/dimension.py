@@ -10,11 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrolkit.functions.codes import uai_valid
 from enrolkit.jobs.context import Inputs
 from enrolkit.operators import dimension as dim
 from enrolkit.operators import exclusions
-from enrolkit.operators.common import tally
 
 FIX_COLUMNS = ["rentree", "source", "etabli_ori_uai", "compos_ori_uai", "etabli", "compos", "rattach"]
 
@@ -173,7 +171,17 @@ def municipality_audit(spark: SparkSession, root: str) -> DataFrame:
     return dim.municipality_audit(d, inp.lk)
 
 
-def uai_check(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct institution code of the enrolments with its check-letter verdict."""
-    fact = Inputs(spark, root).conformed
-    return tally(fact, ["etabli"]).withColumn("valid", uai_valid(F.col("etabli")))
+def patch_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """New parent patch table after the cascade.
+
+    Units still without a parent that are their own institution get
+    themselves as parent over the years they appear; other empty units get
+    placeholders to be filled by hand.
+    """
+    inp = Inputs(spark, root)
+    repaired = _repaired(inp)
+    empty = repaired.where(F.col("rattach").isNull() & F.col("compos").isNotNull())
+    own = empty.where(F.col("compos") == F.col("etabli")).groupBy("compos").agg(
+        F.first("compos").alias("rattach"), F.min("rentree").alias("first_year"), F.max("rentree").alias("last_year")
+    )
+    return dim.patch_upsert(dim.parent_patch_rows(inp.lk), own, empty.select("rentree", "compos"))

@@ -172,3 +172,27 @@ def international_mobility(spark: SparkSession, root: str) -> DataFrame:
     fact = rules.clamp(fact, inp.lk, ["nation"])
     out = rules.international_mobility(fact)
     return tally(out, ["nation", "acabac", "bac", "mobintern"])
+
+
+def _attached(spark: SparkSession, root: str):
+    from enrolkit.jobs.context import Pipeline
+    from enrolkit.plans.clean import attach_institution, attach_teacher_school
+
+    p = Pipeline(spark, root)
+    return p, attach_teacher_school(attach_institution(p.ingested, p.dimension), p.teacher_schools)
+
+
+def geography_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Department and urban area of each unit site, and urban area of the seat."""
+    p, fact = _attached(spark, root)
+    out = rules.geography_codes(fact.select("comui", "cometa"), p.lk)
+    return tally(out, ["comui", "cometa", "depins", "uucrins", "uucretab"])
+
+
+def origin_proximity(spark: SparkSession, root: str) -> DataFrame:
+    """Distance classes between study department and residence or school-diploma department."""
+    p, fact = _attached(spark, root)
+    before = rules.apply_rules(fact, p.lk, until="origin_proximity")
+    out = rules.origin_proximity(before.select("depins", "deprespa", "depbac", "bac_rgrp"), p.lk)
+    keys = ["depins", "deprespa", "depbac", "bac_rgrp"]
+    return tally(out, keys + ["proximite", "proxreg", "proxbac", "proxregbac", "outremer"])

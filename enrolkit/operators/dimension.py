@@ -110,23 +110,37 @@ def patch_cascade(dim: DataFrame, lk: Lookups) -> DataFrame:
 
 
 # -- U3 --------------------------------------------------------------------------------------
-def patch_upsert(old: DataFrame, new_compos: str, new_rattach: str, first_year: int, last_year: int, empty_units: DataFrame) -> DataFrame:
-    """New parent patch table: old entries, a mapping over a year range, placeholders for empty units.
+def patch_upsert(old: DataFrame, mappings: DataFrame, empty_units: DataFrame) -> DataFrame:
+    """New parent patch table: old entries, new mappings over year ranges, placeholders for empty units.
 
-    `old` and `empty_units` hold `(rentree, compos, rattach)` and `(rentree, compos)`;
-    new mapping rows replace old entries with the same key; placeholders (NULL
-    parent) are added only for keys not already present.
+    `old` holds `(rentree, compos, rattach)`, `mappings` `(compos, rattach,
+    first_year, last_year)` and `empty_units` `(rentree, compos)`.  Mapping
+    rows replace old entries with the same key; placeholders (NULL parent) are
+    added only for keys not already present.  One row per (rentree, compos).
     """
-    spark = old.sparkSession
-    mapping = spark.createDataFrame(
-        [(new_compos, new_rattach, first_year, last_year)], "compos string, rattach string, y1 long, y2 long"
-    ).select(F.explode(F.sequence("y1", "y2")).alias("rentree"), "compos", "rattach")
-    kept = old.join(mapping.select("rentree", "compos"), ["rentree", "compos"], "left_anti")
-    table = kept.unionByName(mapping)
-    holders = empty_units.select("rentree", "compos").distinct().join(table.select("rentree", "compos"), ["rentree", "compos"], "left_anti")
+    spread = mappings.select(
+        F.explode(F.sequence(F.col("first_year").cast("long"), F.col("last_year").cast("long"))).alias("rentree"),
+        "compos",
+        "rattach",
+    )
+    spread = spread.groupBy("rentree", "compos").agg(F.max("rattach").alias("rattach"))
+    kept = old.select("rentree", "compos", "rattach").join(spread.select("rentree", "compos"), ["rentree", "compos"], "left_anti")
+    table = kept.unionByName(spread)
+    holders = (
+        empty_units.where(F.col("compos").isNotNull())
+        .select("rentree", "compos")
+        .distinct()
+        .join(table.select("rentree", "compos"), ["rentree", "compos"], "left_anti")
+    )
     return table.unionByName(holders.withColumn("rattach", F.lit(None).cast("string")))
 
 
+def parent_patch_rows(lk: Lookups) -> DataFrame:
+    """The parent patch file as `(rentree, compos, rattach)`, the file's later entry winning."""
+    t = _year_patch(lk, "rattach_patch.json", "compos")
+    return t.df.select("rentree", F.col("key").alias("compos"), F.col("value").alias("rattach"))
+
+
 # -- J5 --------------------------------------------------------------------------------------
 def identifier_labels(dim: DataFrame, lk: Lookups) -> DataFrame:
     """Official names of institution, parent and unit codes as `lib_<role>`."""

@@ -19,9 +19,6 @@ from enrolkit.operators.common import Bounded, clamp_to_domain, last_wins, looku
 from enrolkit.operators.lookups import Lookups
 from enrolkit.sources.patches import flat_map
 
-NULL_STR = F.lit(None).cast("string")
-
-
 def _blank_or_null(c: Column) -> Column:
     return c.isNull() | (c == "")
 

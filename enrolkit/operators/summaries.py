@@ -246,23 +246,19 @@ def teacher_school_summary(od: DataFrame) -> DataFrame:
 
 
 # -- A10 --------------------------------------------------------------------------------------
-def _ne(a: str, b: str) -> Column:
-    return neq_null_true(F.col(a), F.col(b))
-
-
 INST = "etablissement_id_paysage"
-# Sub-structure levels: (id column, further condition, extra column or None, label).
-STRUCTURE_LEVELS: list[tuple[str, Column | None, str | None, str]] = [
-    ("etablissement_compos_id_paysage", _ne(INST, "etablissement_compos_id_paysage"), "epe_id_paysage", "établissement-composante"),
-    ("form_ens_id_paysage", None, "inspe_id_paysage", "ESPE-INSPE"),
-    ("id_paysage_ed", None, "ed_id_paysage", "ED"),
-    ("id_paysage_ing", _ne(INST, "id_paysage_ing"), "ing_id_paysage", "ING"),
-    ("id_paysage_ing_campus", _ne(INST, "id_paysage_ing") & _ne("id_paysage_ing_campus", "id_paysage_ing"), "ing_id_paysage", "Campus ING"),
-    ("id_paysage_iut", _ne(INST, "id_paysage_iut"), "iut_id_paysage", "IUT"),
-    ("id_paysage_iut_campus", _ne("id_paysage_iut_campus", "id_paysage_iut"), "iut_id_paysage", "Campus IUT"),
-    ("id_paysage_iut_pole", _ne("id_paysage_iut_pole", "id_paysage_iut") & _ne("id_paysage_iut_pole", "id_paysage_iut_campus"), "iut_id_paysage", "Pôle IUT"),
+# Sub-structure levels: (id column, pairs of columns that must differ, extra column or None, label).
+STRUCTURE_LEVELS: list[tuple[str, tuple[tuple[str, str], ...], str | None, str]] = [
+    ("etablissement_compos_id_paysage", ((INST, "etablissement_compos_id_paysage"),), "epe_id_paysage", "établissement-composante"),
+    ("form_ens_id_paysage", (), "inspe_id_paysage", "ESPE-INSPE"),
+    ("id_paysage_ed", (), "ed_id_paysage", "ED"),
+    ("id_paysage_ing", ((INST, "id_paysage_ing"),), "ing_id_paysage", "ING"),
+    ("id_paysage_ing_campus", ((INST, "id_paysage_ing"), ("id_paysage_ing_campus", "id_paysage_ing")), "ing_id_paysage", "Campus ING"),
+    ("id_paysage_iut", ((INST, "id_paysage_iut"),), "iut_id_paysage", "IUT"),
+    ("id_paysage_iut_campus", (("id_paysage_iut_campus", "id_paysage_iut"),), "iut_id_paysage", "Campus IUT"),
+    ("id_paysage_iut_pole", (("id_paysage_iut_pole", "id_paysage_iut"), ("id_paysage_iut_pole", "id_paysage_iut_campus")), "iut_id_paysage", "Pôle IUT"),
     # the extra column of this level is its own id column, which is dropped: left NULL
-    ("iut_id_paysage", None, None, "DUT"),
+    ("iut_id_paysage", (), None, "DUT"),
 ]
 EXTRA_COLUMNS = ["epe_id_paysage", "inspe_id_paysage", "ed_id_paysage", "ing_id_paysage", "iut_id_paysage"]
 DOUBLE_COUNT = "* Attention : doubles comptes "
@@ -284,8 +280,10 @@ def structure_summary(od2: DataFrame) -> DataFrame:
             F.lit(None).cast("string").alias("attention"),
         )
     ]
-    for col, cond, extra, label in STRUCTURE_LEVELS:
-        keep = F.col(col).isNotNull() if cond is None else (F.col(col).isNotNull() & cond)
+    for col, differ, extra, label in STRUCTURE_LEVELS:
+        keep = F.col(col).isNotNull()
+        for a, b in differ:
+            keep = keep & neq_null_true(F.col(a), F.col(b))
         entries.append(
             F.struct(
                 keep.alias("keep"), F.col(col).alias("id"), F.lit(extra).cast("string").alias("extra"),

@@ -41,14 +41,22 @@ def published_tables(cube: DataFrame, lk: Lookups) -> dict[str, DataFrame]:
     }
 
 
-# Sort order of each published file, at the sink only.
+# Sort order of each published file, at the sink only: (column, descending).
 SINK_ORDER = {
-    "synth": [F.col("rentree").asc_nulls_last(), F.col("etablissement_id_paysage").asc_nulls_last()],
-    "synthbis": [F.col("rentree").asc_nulls_last(), F.col("etablissement_id_paysage").asc_nulls_last()],
-    "uo": [F.col("FREQ").desc(), F.col("UO").asc_nulls_last()],
+    "synth": [("rentree", False), ("etablissement_id_paysage", False)],
+    "synthbis": [("rentree", False), ("etablissement_id_paysage", False)],
+    "uo": [("FREQ", True), ("UO", False)],
 }
 
 
+def sink_order(name: str) -> list | None:
+    """Sort columns of a published file: NULLs last, counts descending."""
+    spec = SINK_ORDER.get(name)
+    if spec is None:
+        return None
+    return [F.col(c).desc() if desc else F.col(c).asc_nulls_last() for c, desc in spec]
+
+
 def publish(spark: SparkSession, cube: DataFrame, lk: Lookups, out_dir: str) -> DataFrame:
     """Write the ten tab-separated tables under `out_dir` and return `(table, n_rows)` read back."""
     tables = published_tables(cube, lk)
@@ -59,7 +67,7 @@ def publish(spark: SparkSession, cube: DataFrame, lk: Lookups, out_dir: str) ->
     manifest = None
     for name, df in tables.items():
         path = f"{out_dir}/{name}"
-        write_delimited(df, path, TAB, SINK_ORDER.get(name))
+        write_delimited(df, path, TAB, sink_order(name))
         counted = spark.read.option("header", True).option("sep", TAB).csv(path).agg(F.count(F.lit(1)).alias("n_rows"))
         counted = counted.select(F.lit(name).alias("table"), "n_rows")
         manifest = counted if manifest is None else manifest.unionByName(counted)
