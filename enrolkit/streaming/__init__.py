@@ -1,0 +1,5 @@
+"""No streaming jobs: the workload is yearly batch.
+
+New or corrected extracts are handled by re-running the affected years; the
+year-partitioned store replaces only those partitions (see `sources.store`).
+"""
