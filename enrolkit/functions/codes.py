@@ -14,13 +14,16 @@ from enrolkit.schema import IGNORED_SUFFIX, UAI_CHECK_LETTERS
 
 # Characters that count as white space when codes are stripped at both ends
 # (the set a Python `str.strip()` removes).
-_WS = r"[\s\x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-_EDGE_WS = rf"^{_WS}+|{_WS}+$"
+WHITE_SPACE = (
+    " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove white space at both ends, keeping inner tabs and spaces."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    """Remove white space at both ends, keeping inner tabs and spaces (no regular expression)."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def cut_decimal(c: Column) -> Column:
@@ -43,7 +46,8 @@ def normalize_code(c: Column, dtype: DataType | None = None) -> Column:
     An empty result stays '' here; callers decide whether '' means missing.
     """
     s = strip_ws(cut_decimal(as_text(c, dtype)))
-    return F.when(s.rlike("(?i)^(nan|none)"), F.lit(None).cast("string")).otherwise(s)
+    blank = (F.lower(F.substring(s, 1, 3)) == "nan") | (F.lower(F.substring(s, 1, 4)) == "none")
+    return F.when(blank, F.lit(None).cast("string")).otherwise(s)
 
 
 def whole_number(c: Column, dtype: DataType) -> Column:

@@ -12,6 +12,19 @@ from enrolkit.sources.extracts import schema_conform
 from enrolkit.sources.tables import RefData, read_table
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small input at least one partition per core.
+
+    Large inputs already have many file splits and are left as read (no
+    shuffle); a table stored in a few small files would otherwise run every
+    later map-only stage on a few cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Inputs:
     """Lazily read inputs of one job run over the tables in `root`."""
 
@@ -21,7 +34,7 @@ class Inputs:
 
     @cached_property
     def raw(self) -> DataFrame:
-        return read_table(self.spark, self.root, "enrolments")
+        return spread(read_table(self.spark, self.root, "enrolments"))
 
     @cached_property
     def conformed(self) -> DataFrame:

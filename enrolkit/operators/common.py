@@ -87,13 +87,24 @@ def lookup(
     return out.drop(*drop)
 
 
+# Largest code list tested as an in-memory hash set; longer lists are joined.
+MAX_IN_SET = 10_000
+
+
 def clamp_to_domain(df: DataFrame, columns: Sequence[str], domain: Bounded, default: str, code_col: str = "code") -> DataFrame:
     """Replace values of `columns` outside `domain` (NULL included) by `default`.
 
-    `domain` holds the valid codes in `code_col`; it is de-duplicated first so
-    the lookup cannot multiply rows.
+    `domain` holds the valid codes in `code_col`.  A short list (checked by
+    reading at most MAX_IN_SET + 1 codes) becomes a hash-set membership test
+    inside the projection; a longer one a broadcast lookup on distinct codes.
     """
     codes = domain.derive(domain.df.select(F.col(code_col).alias("_code")).where(F.col("_code").isNotNull()).distinct())
+    head = [r["_code"] for r in codes.df.limit(MAX_IN_SET + 1).collect()]
+    if len(head) <= MAX_IN_SET:
+        # NULL is not in the list, so it takes the default too
+        return df.withColumns(
+            {c: F.when(F.col(c).isin(*head), F.col(c)).otherwise(F.lit(default)) for c in columns}
+        )
     out = df
     for c in columns:
         flagged = codes.derive(codes.df.withColumn("_hit", F.lit(True)))

@@ -24,13 +24,16 @@ SUBUNIT_IDS = ("id_paysage_iut", "id_paysage_iut_campus", "id_paysage_iut_pole",
 def parent_catalogue(lk: Lookups) -> Bounded:
     """Unit -> parent catalogue by year, codes stripped; one parent kept per (rentree, compos)."""
     p = lk.ref.parents
-    cat = p.df.select(
-        F.col("rentree").cast("long").alias("rentree"),
-        strip_ws(F.col("compos")).alias("compos"),
-        strip_ws(F.col("rattach")).alias("rattach"),
-    )
-    one = cat.groupBy("rentree", "compos").agg(F.max("rattach").alias("rattach"))
-    return p.derive(one)
+
+    def make() -> Bounded:
+        cat = p.df.select(
+            F.col("rentree").cast("long").alias("rentree"),
+            strip_ws(F.col("compos")).alias("compos"),
+            strip_ws(F.col("rattach")).alias("rattach"),
+        )
+        return p.derive(cat.groupBy("rentree", "compos").agg(F.max("rattach").alias("rattach")))
+
+    return lk.local(("parent_catalogue",), make)
 
 
 def parent_unit_attach(df: DataFrame, lk: Lookups) -> DataFrame:
@@ -90,8 +93,11 @@ def identifier_fix(dim: DataFrame, lk: Lookups) -> DataFrame:
 
 # -- J4 --------------------------------------------------------------------------------------
 def _year_patch(lk: Lookups, name: str, key: str) -> Bounded:
-    t = year_map(lk.ref.patches, name, "key", "value")
-    return t.derive(last_wins(t.df, ["rentree", "key"], "seq").select("rentree", "key", "value"))
+    def make() -> Bounded:
+        t = year_map(lk.ref.patches, name, "key", "value")
+        return t.derive(last_wins(t.df, ["rentree", "key"], "seq").select("rentree", "key", "value"))
+
+    return lk.local(("year_patch", name), make)
 
 
 def patch_cascade(dim: DataFrame, lk: Lookups) -> DataFrame:

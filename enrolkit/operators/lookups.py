@@ -8,6 +8,7 @@ Dictionary semantics are explicit: when a key repeats, the later entry (greater
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from enrolkit.functions.codes import strip_ws
@@ -17,46 +18,81 @@ from enrolkit.sources.sheets import sheet_table
 from enrolkit.sources.tables import RefData
 
 
+# Largest lookup table, in rows (by its proven bound), cached in one partition:
+# it is derived once per run, counted (its exact bound from then on), and each
+# plan that broadcasts it only reads the cached rows.
+LOCAL_ROWS = 200_000
+
+
 class Lookups:
     def __init__(self, ref: RefData):
         self.ref = ref
+        self._headers: dict[str, list[str]] = {}
+        self._memo: dict[tuple, Bounded] = {}
+
+    def local(self, key: tuple, make) -> Bounded:
+        """Build a lookup table once; cache it in one partition when its bound allows."""
+        if key not in self._memo:
+            table = make()
+            if table.max_rows <= LOCAL_ROWS:
+                cached = table.df.coalesce(1).persist(StorageLevel.MEMORY_AND_DISK)
+                table = Bounded(cached, cached.count())
+            self._memo[key] = table
+        return self._memo[key]
 
     # -- sheets -------------------------------------------------------------------------
     def sheet(self, name: str, columns: list[str]) -> Bounded:
         """Sheet rows with `seq` and the requested columns ('' when blank or absent)."""
-        return sheet_table(self.ref.cells, name, columns)
+        return self.local(("sheet", name, tuple(columns)), lambda: self._sheet(name, columns))
+
+    def _sheet(self, name: str, columns: list[str]) -> Bounded:
+        return sheet_table(self.ref.cells, self.ref.rows_of_sheets(), name, columns)
 
     def sheet_dict(self, name: str, keys: list[str], values: list[str]) -> Bounded:
         """Sheet as a dictionary on `keys`; the later row wins on repeated keys."""
-        t = self.sheet(name, keys + values)
-        return t.derive(last_wins(t.df.select("seq", *keys, *values), keys, "seq").select(*keys, *values))
+        def make() -> Bounded:
+            t = self.sheet(name, keys + values)
+            return t.derive(last_wins(t.df.select("seq", *keys, *values), keys, "seq").select(*keys, *values))
+
+        return self.local(("sheet_dict", name, tuple(keys), tuple(values)), make)
 
     def sheet_codes(self, name: str, column: str) -> Bounded:
         t = self.sheet(name, [column])
-        return t.derive(t.df.select(F.col(column).alias("code")).distinct())
+        return self.local(("sheet_codes", name, column), lambda: t.derive(t.df.select(F.col(column).alias("code")).distinct()))
 
     def sheet_columns(self, name: str) -> list[str]:
-        """Header names of a sheet, in column order (bounded metadata)."""
-        cells = self.ref.cells.df.where(F.col("sheet") == name)
-        rows = cells.groupBy("column").agg(F.min("cpos").alias("p")).orderBy("p").collect()
-        return [r["column"] for r in rows]
+        """Header names of a sheet, in column order (bounded metadata, read once per sheet)."""
+        if name not in self._headers:
+            cells = self.ref.cells.df.where(F.col("sheet") == name)
+            rows = cells.groupBy("column").agg(F.min("cpos").alias("p")).orderBy("p").collect()
+            self._headers[name] = [r["column"] for r in rows]
+        return list(self._headers[name])
 
     # -- code lists ---------------------------------------------------------------------
     def codes(self, name: str, fields: list[str]) -> Bounded:
-        return codelist_table(self.ref.codes, name, fields)
+        return self.local(
+            ("codes", name, tuple(fields)),
+            lambda: codelist_table(self.ref.codes, self.ref.records_of_lists(), name, fields),
+        )
 
     def code_dict(self, name: str, key: str, values: list[str]) -> Bounded:
         """Code list as a dictionary on `key`; the later record wins."""
-        t = self.codes(name, [key] + values)
-        df = t.df.where(F.col(key).isNotNull())
-        return t.derive(last_wins(df, [key], "pos").select(key, *values))
+        def make() -> Bounded:
+            t = self.codes(name, [key] + values)
+            df = t.df.where(F.col(key).isNotNull())
+            return t.derive(last_wins(df, [key], "pos").select(key, *values))
+
+        return self.local(("code_dict", name, key, tuple(values)), make)
 
     def code_set(self, name: str, field: str) -> Bounded:
         """Valid codes of a list (stripped), one row per code in column `code`."""
-        t = self.codes(name, [field])
-        return t.derive(t.df.select(strip_ws(F.col(field)).alias("code")).where(F.col("code").isNotNull()).distinct())
+        def make() -> Bounded:
+            t = self.codes(name, [field])
+            return t.derive(t.df.select(strip_ws(F.col(field)).alias("code")).where(F.col("code").isNotNull()).distinct())
+
+        return self.local(("code_set", name, field), make)
 
     # -- registry -----------------------------------------------------------------------
     def registry_uai(self) -> Bounded:
         reg = self.ref.registry
-        return reg.derive(reg.df.where(F.col("id_type") == "uai"))
+        return self.local(("registry_uai",), lambda: reg.derive(reg.df.where(F.col("id_type") == "uai")))

@@ -32,8 +32,11 @@ def main_flag_repair(df: DataFrame, lk: Lookups | None = None) -> DataFrame:
 # -- J15 -------------------------------------------------------------------------------------
 def diploma_impute(df: DataFrame, lk: Lookups) -> DataFrame:
     """Missing diploma ('-1') takes the institution's default diploma, else '9999999'."""
-    defaults = flat_map(lk.ref.patches, "diplom_empty.json", "etabli", "diplom_default")
-    defaults = defaults.derive(last_wins(defaults.df, ["etabli"], "seq").select("etabli", "diplom_default"))
+    def make() -> Bounded:
+        d = flat_map(lk.ref.patches, "diplom_empty.json", "etabli", "diplom_default")
+        return d.derive(last_wins(d.df, ["etabli"], "seq").select("etabli", "diplom_default"))
+
+    defaults = lk.local(("diplom_empty",), make)
     out = lookup(df, defaults, [(F.col("etabli"), "etabli")], {"_dipl_default": "diplom_default"})
     fixed = F.when(F.col("diplom") == "-1", F.coalesce(F.col("_dipl_default"), F.lit("9999999"))).otherwise(F.col("diplom"))
     return out.withColumn("diplom", fixed).drop("_dipl_default")
@@ -114,10 +117,13 @@ COUNTRY_DEFAULT = "999"
 
 def country_domain(lk: Lookups) -> Bounded:
     """Country codes of G_PAYS, less any code listed with a blank label."""
-    t = lk.sheet("G_PAYS", ["pays", "lib"])
-    blank = t.df.where(F.col("lib") == "").select("pays")
-    ok = t.df.where(F.col("lib") != "").select("pays").join(blank, "pays", "left_anti")
-    return t.derive(ok.select(F.col("pays").alias("code")).distinct())
+    def make() -> Bounded:
+        t = lk.sheet("G_PAYS", ["pays", "lib"])
+        blank = t.df.where(F.col("lib") == "").select("pays")
+        ok = t.df.where(F.col("lib") != "").select("pays").join(blank, "pays", "left_anti")
+        return t.derive(ok.select(F.col("pays").alias("code")).distinct())
+
+    return lk.local(("country_domain",), make)
 
 
 def clamp(df: DataFrame, lk: Lookups, columns: list[str]) -> DataFrame:
@@ -172,7 +178,10 @@ def cycle_rule_sets(lk: Lookups, fact_columns: list[str]) -> tuple[list[tuple[li
         )
         usable = all(f in fact_columns for f in fields)
         if usable:
-            sets.append((fields, rules.derive(outs.where(F.col("_n") == 1).select(*fields, CYCLE_OUT))))
+            table = lk.local(
+                ("cycle_rules", row["_fields"]), lambda: rules.derive(outs.where(F.col("_n") == 1).select(*fields, CYCLE_OUT))
+            )
+            sets.append((fields, table))
     conflicts = conflicts_all[0] if conflicts_all else None
     for c in conflicts_all[1:]:
         conflicts = conflicts.unionByName(c)
@@ -237,13 +246,16 @@ def school_diploma_group(df: DataFrame, lk: Lookups) -> DataFrame:
 # -- J20 / W2 --------------------------------------------------------------------------------
 def single_department_academies(lk: Lookups) -> Bounded:
     """Academies listing exactly one department in LES_COMMUNES, with it padded to three characters."""
-    t = lk.sheet("LES_COMMUNES", ["dep_code", "aca_code"])
-    pairs = t.df.select("dep_code", "aca_code").distinct()
-    single = pairs.groupBy("aca_code").agg(F.count("dep_code").alias("_n"), F.first("dep_code").alias("dep_code"))
-    single = single.where(F.col("_n") == 1).select(
-        "aca_code", F.when(F.length("dep_code") < 3, F.lpad("dep_code", 3, "0")).otherwise(F.col("dep_code")).alias("dep_code")
-    )
-    return t.derive(single)
+    def make() -> Bounded:
+        t = lk.sheet("LES_COMMUNES", ["dep_code", "aca_code"])
+        pairs = t.df.select("dep_code", "aca_code").distinct()
+        single = pairs.groupBy("aca_code").agg(F.count("dep_code").alias("_n"), F.first("dep_code").alias("dep_code"))
+        single = single.where(F.col("_n") == 1).select(
+            "aca_code", F.when(F.length("dep_code") < 3, F.lpad("dep_code", 3, "0")).otherwise(F.col("dep_code")).alias("dep_code")
+        )
+        return t.derive(single)
+
+    return lk.local(("single_department_academies",), make)
 
 
 def origin_reconcile(df: DataFrame, lk: Lookups) -> DataFrame:

@@ -100,10 +100,19 @@ def codelist_complete(long: DataFrame) -> DataFrame:
     return codelist_complete_long(long).select("list", "pos", "field", "value")
 
 
-def codelist_table(codes: Bounded, name: str, fields: list[str]) -> Bounded:
+def codelist_records(long: DataFrame) -> DataFrame:
+    """Code-list fields regrouped into one map per record: `(list, pos, rec)`.
+
+    A field name repeated within a record keeps its first value.
+    """
+    fields = long.groupBy("list", "pos", "field").agg(F.min_by("value", "fpos").alias("value"))
+    return fields.groupBy("list", "pos").agg(F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("rec"))
+
+
+def codelist_table(codes: Bounded, records: DataFrame, name: str, fields: list[str]) -> Bounded:
     """One row per record of list `name` with the requested fields (NULL when absent), plus `pos`."""
-    rows = codes.df.where(F.col("list") == name)
-    wide = rows.groupBy("pos").agg(*[F.max(F.when(F.col("field") == f, F.col("value"))).alias(f) for f in fields])
+    rows = records.where(F.col("list") == name)
+    wide = rows.select("pos", *[F.col("rec")[f].alias(f) for f in fields])
     return codes.derive(wide)
 
 

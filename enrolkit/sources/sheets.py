@@ -33,10 +33,16 @@ def correction_ingest(sheets: DataFrame) -> DataFrame:
     return out.groupBy("sheet", "seq", "column").agg(F.min_by("value", "cpos").alias("value"), F.min("cpos").alias("cpos"))
 
 
-def sheet_table(cells: Bounded, name: str, columns: list[str]) -> Bounded:
-    """Sheet `name` as a wide table with `seq` and the requested columns ('' when absent)."""
-    rows = cells.df.where(F.col("sheet") == name)
-    wide = rows.groupBy("seq").agg(
-        *[F.coalesce(F.max(F.when(F.col("column") == c, F.col("value"))), F.lit("")).alias(c) for c in columns]
-    )
+def sheet_records(cells: DataFrame) -> DataFrame:
+    """Cleaned cells regrouped into one map per sheet row: `(sheet, seq, row)`."""
+    return cells.groupBy("sheet", "seq").agg(F.map_from_entries(F.collect_list(F.struct("column", "value"))).alias("row"))
+
+
+def sheet_table(cells: Bounded, records: DataFrame, name: str, columns: list[str]) -> Bounded:
+    """Sheet `name` as a wide table with `seq` and the requested columns ('' when absent).
+
+    `records` are the sheet rows as maps; the selection is a narrow scan.
+    """
+    rows = records.where(F.col("sheet") == name)
+    wide = rows.select("seq", *[F.coalesce(F.col("row")[c], F.lit("")).alias(c) for c in columns])
     return cells.derive(wide)

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrolkit.operators.common import Bounded
-from enrolkit.sources.codelists import codelist_complete_long, codelist_long
-from enrolkit.sources.sheets import correction_ingest
+from enrolkit.sources.codelists import codelist_complete_long, codelist_long, codelist_records
+from enrolkit.sources.sheets import correction_ingest, sheet_records
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -28,9 +28,9 @@ class RefData:
     """Parsed reference inputs, each with a proven row bound.
 
     * `codes`: completed code lists, long `(list, pos, fpos, field, value)`;
-      bounded by the documents' total length (every field takes characters).
+      bounded by its counted rows.
     * `cells`: cleaned correction-sheet cells `(sheet, seq, column, value, cpos)`;
-      bounded by the number of input cells.
+      bounded by its counted rows.
     * `patches`: patch documents `(name, body)`; bounded by their total length.
     * `registry`: registry identifiers; bounded by its row count.
     * `parents`: yearly unit catalogue `(rentree, compos, rattach)`; bounded by its row count.
@@ -41,6 +41,20 @@ class RefData:
     patches: Bounded
     registry: Bounded
     parents: Bounded
+    sheet_rows: DataFrame | None = None
+    code_records: DataFrame | None = None
+
+    def rows_of_sheets(self) -> DataFrame:
+        """One row per sheet row, `(sheet, seq, row map<column, value>)`, parsed once and cached."""
+        if self.sheet_rows is None:
+            self.sheet_rows = sheet_records(self.cells.df).persist(StorageLevel.MEMORY_AND_DISK)
+        return self.sheet_rows
+
+    def records_of_lists(self) -> DataFrame:
+        """One row per code-list record, `(list, pos, rec map<field, value>)`, parsed once and cached."""
+        if self.code_records is None:
+            self.code_records = codelist_records(self.codes.df).persist(StorageLevel.MEMORY_AND_DISK)
+        return self.code_records
 
     @staticmethod
     def load(spark: SparkSession, root: str) -> RefData:
@@ -55,16 +69,15 @@ class RefData:
         patch_docs = patch_docs.select("name", "body").persist(StorageLevel.MEMORY_AND_DISK)
 
         sizes = (
-            docs.agg(F.sum(F.length("body")).alias("n")).withColumn("t", F.lit("docs"))
-            .unionByName(sheets.agg(F.sum(F.size("cells")).alias("n")).withColumn("t", F.lit("cells")))
+            codes.agg(F.count(F.lit(1)).alias("n")).withColumn("t", F.lit("codes"))
+            .unionByName(cells.agg(F.count(F.lit(1)).alias("n")).withColumn("t", F.lit("cells")))
             .unionByName(patch_docs.agg(F.sum(F.length("body")).alias("n")).withColumn("t", F.lit("patches")))
             .unionByName(registry.agg(F.count(F.lit(1)).alias("n")).withColumn("t", F.lit("registry")))
             .unionByName(parents.agg(F.count(F.lit(1)).alias("n")).withColumn("t", F.lit("parents")))
         )
         bound = {r["t"]: int(r["n"] or 0) for r in sizes.collect()}
-        # inline lists add a few dozen fields
         return RefData(
-            codes=Bounded(codes, bound["docs"] + 100),
+            codes=Bounded(codes, bound["codes"]),
             cells=Bounded(cells, bound["cells"]),
             patches=Bounded(patch_docs, bound["patches"]),
             registry=Bounded(registry, bound["registry"]),
@@ -74,3 +87,6 @@ class RefData:
     def release(self) -> None:
         for b in (self.codes, self.cells, self.patches):
             b.df.unpersist()
+        for df in (self.sheet_rows, self.code_records):
+            if df is not None:
+                df.unpersist()
