@@ -19,8 +19,8 @@ from enrolkit.sources.tables import RefData
 
 
 # Largest lookup table, in rows (by its proven bound), cached in one partition:
-# it is derived once per run, counted (its exact bound from then on), and each
-# plan that broadcasts it only reads the cached rows.
+# it is derived once per run, when a plan first broadcasts it (broadcasts of
+# one plan are built concurrently), and later plans only read the cached rows.
 LOCAL_ROWS = 200_000
 
 
@@ -35,8 +35,7 @@ class Lookups:
         if key not in self._memo:
             table = make()
             if table.max_rows <= LOCAL_ROWS:
-                cached = table.df.coalesce(1).persist(StorageLevel.MEMORY_AND_DISK)
-                table = Bounded(cached, cached.count())
+                table = table.derive(table.df.coalesce(1).persist(StorageLevel.MEMORY_AND_DISK))
             self._memo[key] = table
         return self._memo[key]
 

@@ -47,13 +47,13 @@ class RefData:
     def rows_of_sheets(self) -> DataFrame:
         """One row per sheet row, `(sheet, seq, row map<column, value>)`, parsed once and cached."""
         if self.sheet_rows is None:
-            self.sheet_rows = sheet_records(self.cells.df).persist(StorageLevel.MEMORY_AND_DISK)
+            self.sheet_rows = sheet_records(self.cells.df).coalesce(1).persist(StorageLevel.MEMORY_AND_DISK)
         return self.sheet_rows
 
     def records_of_lists(self) -> DataFrame:
         """One row per code-list record, `(list, pos, rec map<field, value>)`, parsed once and cached."""
         if self.code_records is None:
-            self.code_records = codelist_records(self.codes.df).persist(StorageLevel.MEMORY_AND_DISK)
+            self.code_records = codelist_records(self.codes.df).coalesce(1).persist(StorageLevel.MEMORY_AND_DISK)
         return self.code_records
 
     @staticmethod
