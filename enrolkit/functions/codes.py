@@ -109,6 +109,22 @@ def location_path(levels: list[Column], sep: str = ">") -> Column:
     return F.array_join(kept, sep)
 
 
+def literal_rows(spark, rows: list[tuple], schema: str):
+    """A small constant table built inside the plan (no Python workers, no job to read it).
+
+    `schema` is a DDL string such as "name string, n long".
+    """
+    from pyspark.sql.types import _parse_datatype_string
+
+    struct = _parse_datatype_string(schema)
+    items = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, struct.fields)]) for row in rows
+    ]
+    if not items:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
+    return spark.range(1).select(F.inline(F.array(*items)))
+
+
 def blank_to_null(c: Column) -> Column:
     """'' to NULL."""
     return F.nullif(c, F.lit(""))

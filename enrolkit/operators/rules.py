@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from enrolkit.functions.codes import blank_to_null, strip_leading_zeros
+from enrolkit.functions.codes import blank_to_null, literal_rows, strip_leading_zeros
 from enrolkit.operators.common import Bounded, clamp_to_domain, last_wins, lookup
 from enrolkit.operators.lookups import Lookups
 from enrolkit.sources.patches import flat_map
@@ -186,7 +186,7 @@ def cycle_rule_sets(lk: Lookups, fact_columns: list[str]) -> tuple[list[tuple[li
     for c in conflicts_all[1:]:
         conflicts = conflicts.unionByName(c)
     if conflicts is None:
-        conflicts = lk.ref.cells.df.sparkSession.createDataFrame([], "fields string, rule string, cursus_lmd_out string, seq long")
+        conflicts = literal_rows(lk.ref.cells.df.sparkSession, [], "fields string, rule string, cursus_lmd_out string, seq long")
     return sets, conflicts
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from enrolkit.functions.codes import pad_numeric
+from enrolkit.functions.codes import literal_rows, pad_numeric
 from enrolkit.operators.common import Bounded
 
 _DOC_SCHEMA = StructType(
@@ -86,7 +86,7 @@ def codelist_complete_long(long: DataFrame) -> DataFrame:
         for name, (field, codes) in INLINE_LISTS.items()
         for pos, code in enumerate(codes)
     ]
-    inline = spark.createDataFrame(inline_rows, "list string, pos long, fpos long, field string, value string")
+    inline = literal_rows(spark, inline_rows, "list string, pos long, fpos long, field string, value string")
     kept = long.join(inline.select("list").distinct(), "list", "left_anti")
     field = F.lower(F.col("field"))
     field = F.when((F.col("list") == "N_DISCIPLINE_SISE") & (field == "discipline_sise"), F.lit("discipli")).otherwise(field)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrolkit.functions.codes import as_text, member_source, member_year, normalize_code, whole_number
+from enrolkit.functions.codes import as_text, literal_rows, member_source, member_year, normalize_code, whole_number
 from enrolkit.operators.common import tally
 from enrolkit.schema import EXPECTED_SOURCES, VARIABLES
 
@@ -40,7 +40,7 @@ def expected_pairs(spark, latest: int | None) -> DataFrame:
     for source, first, last in EXPECTED_SOURCES:
         upper = latest if last is None else min(last, latest) if latest is not None else None
         rows.append((source, first, upper))
-    spec = spark.createDataFrame(rows, "source string, first long, upper long")
+    spec = literal_rows(spark, rows, "source string, first long, upper long")
     years = F.when(F.col("upper") >= F.col("first"), F.sequence(F.col("first"), F.col("upper")))
     return spec.select("source", F.explode(F.coalesce(years, F.array().cast("array<long>"))).alias("rentree"))
 
