@@ -29,6 +29,7 @@ class Lookups:
         self.ref = ref
         self._headers: dict[str, list[str]] = {}
         self._memo: dict[tuple, Bounded] = {}
+        self._values: dict[tuple[str, str], list[str]] = {}
 
     def local(self, key: tuple, make) -> Bounded:
         """Build a lookup table once; cache it in one partition when its bound allows."""
@@ -60,12 +61,12 @@ class Lookups:
         return self.local(("sheet_codes", name, column), lambda: t.derive(t.df.select(F.col(column).alias("code")).distinct()))
 
     def sheet_columns(self, name: str) -> list[str]:
-        """Header names of a sheet, in column order (bounded metadata, read once per sheet)."""
-        if name not in self._headers:
-            cells = self.ref.cells.df.where(F.col("sheet") == name)
-            rows = cells.groupBy("column").agg(F.min("cpos").alias("p")).orderBy("p").collect()
-            self._headers[name] = [r["column"] for r in rows]
-        return list(self._headers[name])
+        """Header names of a sheet, in column order (bounded metadata, read once for all sheets)."""
+        if not self._headers:
+            rows = self.ref.cells.df.groupBy("sheet", "column").agg(F.min("cpos").alias("p")).collect()
+            for r in sorted(rows, key=lambda r: (r["sheet"], r["p"])):
+                self._headers.setdefault(r["sheet"], []).append(r["column"])
+        return list(self._headers.get(name, []))
 
     # -- code lists ---------------------------------------------------------------------
     def codes(self, name: str, fields: list[str]) -> Bounded:
@@ -91,6 +92,30 @@ class Lookups:
 
         return self.local(("code_set", name, field), make)
 
+    def code_values(self, name: str, field: str, batch: list[tuple[str, str]]) -> list[str]:
+        """Valid codes (stripped) of list `name`, field `field`, as a Python list.
+
+        All `(list, field)` pairs of `batch` are read together in one job and
+        kept; code lists are short, bounded metadata.
+        """
+        if (name, field) not in self._values:
+            wanted = set(batch) | {(name, field)}
+            cond = F.lit(False)
+            for n, f in wanted:
+                cond = cond | ((F.col("list") == n) & (F.lower(F.col("field")) == f))
+            rows = (
+                self.ref.codes.df.where(cond)
+                .select("list", F.lower(F.col("field")).alias("field"), strip_ws(F.col("value")).alias("code"))
+                .where(F.col("code").isNotNull())
+                .distinct()
+                .collect()
+            )
+            for pair in wanted:
+                self._values.setdefault(pair, [])
+            for r in rows:
+                self._values[(r["list"], r["field"])].append(r["code"])
+        return list(self._values[(name, field)])
+
     # -- registry -----------------------------------------------------------------------
     def registry_uai(self) -> Bounded:
         reg = self.ref.registry

@@ -126,6 +126,15 @@ def country_domain(lk: Lookups) -> Bounded:
     return lk.local(("country_domain",), make)
 
 
+# Every code list a clamp reads, fetched together.
+CLAMP_LISTS = [(name, field) for name, field, _ in CLAMPS.values()] + [("N_BAC", "bac")]
+
+
+def in_list(c: str, codes: list[str], default: str) -> Column:
+    """`c` when it is one of `codes` (a hash-set test), else `default`; NULL takes the default."""
+    return F.when(F.col(c).isin(*codes), F.col(c)).otherwise(F.lit(default))
+
+
 def clamp(df: DataFrame, lk: Lookups, columns: list[str]) -> DataFrame:
     """Replace values outside the column's code list, NULL included, by its default."""
     out = df
@@ -134,7 +143,7 @@ def clamp(df: DataFrame, lk: Lookups, columns: list[str]) -> DataFrame:
             out = clamp_to_domain(out, [c], country_domain(lk), COUNTRY_DEFAULT)
         else:
             name, field, default = CLAMPS[c]
-            out = clamp_to_domain(out, [c], lk.code_set(name, field), default)
+            out = out.withColumn(c, in_list(c, lk.code_values(name, field, CLAMP_LISTS), default))
     return out
 
 
@@ -228,7 +237,7 @@ def recode_bac(c: Column) -> Column:
 def school_diploma_code(df: DataFrame, lk: Lookups) -> DataFrame:
     """Recode school-leaving diploma codes; codes outside N_BAC (NULL included) become '999'."""
     out = df.withColumn("bac", recode_bac(F.col("bac")))
-    return clamp_to_domain(out, ["bac"], lk.code_set("N_BAC", "bac"), "999")
+    return out.withColumn("bac", in_list("bac", lk.code_values("N_BAC", "bac", CLAMP_LISTS), "999"))
 
 
 # -- J19 -------------------------------------------------------------------------------------

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution (partition coalescing and
@@ -43,14 +44,20 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     return target
 
 
+def work_root(spark: SparkSession) -> str:
+    """Shared folder for intermediate tables: `spark.checkpoint.dir`, else the context's, else the warehouse."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    root = configured or ensure_checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return root.rstrip("/")
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small derived table so later joins re-read it, not recompute it.
+    """Cut the lineage of a derived table: write it once as Parquet in the shared work folder and read it back.
 
-    Uses a reliable checkpoint in the shared checkpoint folder, so the result
-    survives the loss of an executor.  Without a configured folder the table is
-    only cached (a lost block is recomputed from its lineage).
+    The plan is computed once; a lost executor later costs a re-read, not a
+    recomputation of the chain; and readers get column pruning.
     """
     spark = df.sparkSession
-    if ensure_checkpoint_dir(spark) is None:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    return df.checkpoint(eager=True)
+    path = f"{work_root(spark)}/stage-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
