@@ -1,4 +1,4 @@
-"""Spark session settings and lineage checkpoints."""
+"""Spark session settings, the shared work folder and materialised stages."""
 
 from __future__ import annotations
 
@@ -27,11 +27,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names in `spark.checkpoint.dir`, if any."""
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-
-
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str | None:
     """Use the session's checkpoint folder; set `fallback` only where none is configured."""
     current = spark.sparkContext.getCheckpointDir()
