@@ -354,21 +354,28 @@ def location_conflicts(dim: DataFrame) -> DataFrame:
 
 
 def municipality_audit(dim: DataFrame, lk: Lookups) -> DataFrame:
-    """Seat and site municipalities named from LES_COMMUNES, unknown codes flagged, equal rows counted."""
-    base = dim.select("rentree", "etabli", "compos", "id_paysage", "cometa", "comui").distinct()
+    """Seat and site municipalities named from LES_COMMUNES, unknown codes flagged, equal rows counted.
+
+    For each role, `nb` counts the distinct dimension rows equal on every column
+    but that role's code (the other municipality and the name included); one
+    row per (role, year, institution, unit, id, code) keeps the largest count.
+    """
+    keys = ["rentree", "etabli", "compos", "id_paysage"]
+    base = dim.select(*keys, "cometa", "comui").distinct()
     communes = lk.sheet_dict("LES_COMMUNES", ["com_code"], ["com_nom"])
+    flagged = communes.derive(communes.df.withColumn("_hit", F.lit(True)))
     out = None
-    for role, col in (("seat", "cometa"), ("site", "comui")):
-        part = base.select("rentree", "etabli", "compos", "id_paysage", F.col(col).alias("code"))
-        part = lookup(part, communes.derive(communes.df.withColumn("_hit", F.lit(True))), [(F.col("code"), "com_code")], {"com_nom": "com_nom", "_hit": "_hit"})
-        others = ["rentree", "etabli", "compos", "id_paysage", "com_nom"]
-        counted = part.withColumn("nb", F.count(F.lit(1)).over(Window.partitionBy(*others)))
-        counted = counted.select(
-            F.lit(role).alias("role"), "rentree", "etabli", "compos", "id_paysage", "code", "com_nom",
-            F.col("_hit").isNull().alias("unknown"), F.col("nb").cast("long"),
+    for role, col, other in (("seat", "cometa", "comui"), ("site", "comui", "cometa")):
+        part = lookup(base, flagged, [(F.col(col), "com_code")], {"com_nom": "com_nom", "_hit": "_hit"})
+        part = part.withColumn("nb", F.count(F.lit(1)).over(Window.partitionBy(*keys, other, "com_nom")))
+        rows = part.groupBy(*keys, F.col(col).alias("code")).agg(
+            F.max("com_nom").alias("com_nom"), F.max("_hit").alias("_hit"), F.max("nb").cast("long").alias("nb")
         )
-        out = counted if out is None else out.unionByName(counted)
-    return out.dropDuplicates(["role", "rentree", "etabli", "compos", "id_paysage", "code"])
+        rows = rows.select(
+            F.lit(role).alias("role"), *keys, "code", "com_nom", F.col("_hit").isNull().alias("unknown"), "nb"
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
 
 # -- J12 -------------------------------------------------------------------------------------
