@@ -20,7 +20,7 @@ from enrolkit.sources.patches import fix_rules, flat_map, keyed_map, year_map
 SUBUNIT_IDS = ("id_paysage_iut", "id_paysage_iut_campus", "id_paysage_iut_pole", "id_paysage_ing", "id_paysage_ing_campus")
 
 
-# -- J2 --------------------------------------------------------------------------------------
+# -- parent unit -------------------------------------------------------------------------------
 def parent_catalogue(lk: Lookups) -> Bounded:
     """Unit -> parent catalogue by year, codes stripped; one parent kept per (rentree, compos)."""
     p = lk.ref.parents
@@ -41,7 +41,7 @@ def parent_unit_attach(df: DataFrame, lk: Lookups) -> DataFrame:
     return lookup(df, parent_catalogue(lk), [(F.col("rentree"), "rentree"), (F.col("compos"), "compos")], {"rattach": "rattach"})
 
 
-# -- A1, A2 ----------------------------------------------------------------------------------
+# -- frequencies -------------------------------------------------------------------------------
 INSTITUTION_KEYS = ["rentree", "source", "etabli", "compos", "rattach", "cometa", "comins"]
 
 
@@ -67,7 +67,7 @@ def teacher_frequency(fact: DataFrame) -> DataFrame:
     return rows.groupBy(*TEACHER_KEYS).agg(F.sum(eff).alias("effectif_tot"), F.count(F.lit(1)).alias("count_rows"))
 
 
-# -- J3 --------------------------------------------------------------------------------------
+# -- identifier fixes --------------------------------------------------------------------------
 def identifier_fix(dim: DataFrame, lk: Lookups) -> DataFrame:
     """Replace known bad `etabli`/`compos` codes in given years; originals kept as `*_ori_uai`.
 
@@ -91,7 +91,7 @@ def identifier_fix(dim: DataFrame, lk: Lookups) -> DataFrame:
     return out.drop("_new_etabli", "_new_compos")
 
 
-# -- J4 --------------------------------------------------------------------------------------
+# -- patch cascade -----------------------------------------------------------------------------
 def _year_patch(lk: Lookups, name: str, key: str) -> Bounded:
     def make() -> Bounded:
         t = year_map(lk.ref.patches, name, "key", "value")
@@ -115,7 +115,7 @@ def patch_cascade(dim: DataFrame, lk: Lookups) -> DataFrame:
     return out.withColumn("etabli", F.coalesce(F.col("_p"), F.col("etabli"))).drop("_p")
 
 
-# -- U3 --------------------------------------------------------------------------------------
+# -- parent patch upsert -----------------------------------------------------------------------
 def patch_upsert(old: DataFrame, mappings: DataFrame, empty_units: DataFrame) -> DataFrame:
     """New parent patch table: old entries, new mappings over year ranges, placeholders for empty units.
 
@@ -147,7 +147,7 @@ def parent_patch_rows(lk: Lookups) -> DataFrame:
     return t.df.select("rentree", F.col("key").alias("compos"), F.col("value").alias("rattach"))
 
 
-# -- J5 --------------------------------------------------------------------------------------
+# -- official names ----------------------------------------------------------------------------
 def identifier_labels(dim: DataFrame, lk: Lookups) -> DataFrame:
     """Official names of institution, parent and unit codes as `lib_<role>`."""
     names = lk.code_dict("N_BCE_SISE_N", "numero_uai", ["appellation_officielle_uai"])
@@ -157,7 +157,7 @@ def identifier_labels(dim: DataFrame, lk: Lookups) -> DataFrame:
     return out
 
 
-# -- J6, W1, J7 ------------------------------------------------------------------------------
+# -- registry ids ------------------------------------------------------------------------------
 def registry_keys(lk: Lookups) -> Bounded:
     """Distinct (rentree, source, etabli, id_paysage) of A_UAI rows of type 'inscri', with seq."""
     t = lk.sheet("A_UAI", ["rentree", "source", "etabli", "type", "id_paysage"])
@@ -220,7 +220,7 @@ def unmatched_candidates(crosswalk: DataFrame, lk: Lookups) -> DataFrame:
     return joined.select("rentree", "source", "etabli", *cols)
 
 
-# -- J8 --------------------------------------------------------------------------------------
+# -- umbrella institutions ---------------------------------------------------------------------
 def umbrella_reparent(dim: DataFrame, lk: Lookups) -> DataFrame:
     """Members of an umbrella institution move under the parent's id (one hop)."""
     t = lk.sheet("D_EPE", ["rentree", "id_paysage", "id_paysage_epe"])
@@ -242,7 +242,7 @@ def umbrella_reparent(dim: DataFrame, lk: Lookups) -> DataFrame:
     )
 
 
-# -- J9 --------------------------------------------------------------------------------------
+# -- sub-unit ids ------------------------------------------------------------------------------
 def subunit_ids(dim: DataFrame, lk: Lookups) -> DataFrame:
     """Technology-institute and engineering-school ids by (rentree, parent, unit); blank is NULL."""
     out = dim
@@ -265,7 +265,7 @@ def subunit_ids(dim: DataFrame, lk: Lookups) -> DataFrame:
     return out
 
 
-# -- J10, J11 --------------------------------------------------------------------------------
+# -- seat and site municipalities --------------------------------------------------------------
 def seat_location_fix(dim: DataFrame, lk: Lookups) -> DataFrame:
     """Seat municipality from A_COMETA by (rentree, id_paysage), else the original (`cometa_orig`)."""
     t = lk.sheet("A_COMETA", ["rentree", "id_paysage", "cometa"])
@@ -298,7 +298,7 @@ def site_location_fix(dim: DataFrame, lk: Lookups) -> DataFrame:
     return out.withColumn("comui", comui).drop("_y", "_a")
 
 
-# -- P2 --------------------------------------------------------------------------------------
+# -- double reports ----------------------------------------------------------------------------
 def drop_double_reports(dim: DataFrame) -> DataFrame:
     """Remove the two known 2023 double reports from the dimension, by original code."""
     cond = F.lit(False)
@@ -307,7 +307,7 @@ def drop_double_reports(dim: DataFrame) -> DataFrame:
     return dim.where(~F.coalesce((F.col("rentree") == 2023) & cond, F.lit(False)))
 
 
-# -- E2 --------------------------------------------------------------------------------------
+# -- dimension build ---------------------------------------------------------------------------
 def build_institution_dimension(frequency: DataFrame, lk: Lookups) -> DataFrame:
     """Repaired yearly institution dimension from the institution frequency table."""
     dim = frequency.select(*INSTITUTION_KEYS).distinct()
@@ -378,7 +378,7 @@ def municipality_audit(dim: DataFrame, lk: Lookups) -> DataFrame:
     return out
 
 
-# -- J12 -------------------------------------------------------------------------------------
+# -- teacher schools ---------------------------------------------------------------------------
 TEACHER_LABEL = r"(?i)^(inspe|espe)"
 
 

@@ -23,13 +23,13 @@ def _blank_or_null(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
-# -- P7 --------------------------------------------------------------------------------------
+# -- main-enrolment flag -----------------------------------------------------------------------
 def main_flag_repair(df: DataFrame, lk: Lookups | None = None) -> DataFrame:
     """Main-enrolment flag: the digit '0' typed for the letter 'O' becomes 'O'."""
     return df.withColumn("inspr", F.when(F.col("inspr") == "0", F.lit("O")).otherwise(F.col("inspr")))
 
 
-# -- J15 -------------------------------------------------------------------------------------
+# -- missing diploma ---------------------------------------------------------------------------
 def diploma_impute(df: DataFrame, lk: Lookups) -> DataFrame:
     """Missing diploma ('-1') takes the institution's default diploma, else '9999999'."""
     def make() -> Bounded:
@@ -42,7 +42,7 @@ def diploma_impute(df: DataFrame, lk: Lookups) -> DataFrame:
     return out.withColumn("diplom", fixed).drop("_dipl_default")
 
 
-# -- J16 -------------------------------------------------------------------------------------
+# -- diploma attributes ------------------------------------------------------------------------
 def diploma_attributes(df: DataFrame, lk: Lookups) -> DataFrame:
     """Diploma type and sector from the diploma list, then nature from the type list.
 
@@ -66,7 +66,7 @@ def diploma_attributes(df: DataFrame, lk: Lookups) -> DataFrame:
     return out.withColumn("nature", F.coalesce(F.col("_nat"), F.col("nature"))).drop("_nat")
 
 
-# -- J17 -------------------------------------------------------------------------------------
+# -- discipline hierarchy ----------------------------------------------------------------------
 RECODED_SECTORS = ("44", "45", "46", "47", "48")
 
 
@@ -98,7 +98,7 @@ def discipline_hierarchy(df: DataFrame, lk: Lookups) -> DataFrame:
     return discipline_group(sector_recode(df, lk), lk)
 
 
-# -- P6 --------------------------------------------------------------------------------------
+# -- code-list clamps --------------------------------------------------------------------------
 # Code-list domains of the clamp rule: column -> (list, code field, default).
 CLAMPS: dict[str, tuple[str, str, str]] = {
     "niveau": ("N_ANNEE_DANS_FORMATION_SISE", "annee_formation", "01"),
@@ -155,7 +155,7 @@ def clamp_step(*columns: str) -> Callable[[DataFrame, Lookups], DataFrame]:
     return step
 
 
-# -- J18 -------------------------------------------------------------------------------------
+# -- cycle rules -------------------------------------------------------------------------------
 CYCLE_OUT = "cursus_lmd_out"
 UNRESOLVED_CYCLES = ("-1", "X", "9")
 
@@ -214,7 +214,7 @@ def cycle_rules(df: DataFrame, lk: Lookups) -> DataFrame:
     return out.withColumn("cursus_lmd", fixed).drop("_corr")
 
 
-# -- J23 -------------------------------------------------------------------------------------
+# -- doctoral school ---------------------------------------------------------------------------
 def doctoral_number(df: DataFrame, lk: Lookups | None = None) -> DataFrame:
     """Doctoral school numbers without leading zeros ('0' gives '')."""
     return df.withColumn("numed", strip_leading_zeros(F.col("numed")))
@@ -227,7 +227,7 @@ def doctoral_school(df: DataFrame, lk: Lookups) -> DataFrame:
     return out.withColumn("id_paysage_ed", blank_to_null(F.col("id_paysage_ed")))
 
 
-# -- F2 --------------------------------------------------------------------------------------
+# -- school-leaving diploma code ---------------------------------------------------------------
 def recode_bac(c: Column) -> Column:
     """Codes starting A6/A7, or starting A and holding '-', become their first two characters + '-85'."""
     hit = c.startswith("A6") | c.startswith("A7") | (c.startswith("A") & c.contains("-"))
@@ -240,7 +240,7 @@ def school_diploma_code(df: DataFrame, lk: Lookups) -> DataFrame:
     return out.withColumn("bac", in_list("bac", lk.code_values("N_BAC", "bac", CLAMP_LISTS), "999"))
 
 
-# -- J19 -------------------------------------------------------------------------------------
+# -- school-leaving diploma group --------------------------------------------------------------
 def school_diploma_group(df: DataFrame, lk: Lookups) -> DataFrame:
     """Published school-diploma group from N_BAC; the declared group is kept as `bac_rgrp_orig`."""
     groups = lk.code_dict("N_BAC", "bac", ["bac_regroupe_2"])
@@ -252,7 +252,7 @@ def school_diploma_group(df: DataFrame, lk: Lookups) -> DataFrame:
     return out.withColumn("bac_rgrp", g).drop("_grp")
 
 
-# -- J20 / W2 --------------------------------------------------------------------------------
+# -- origin departments and academies ----------------------------------------------------------
 def single_department_academies(lk: Lookups) -> Bounded:
     """Academies listing exactly one department in LES_COMMUNES, with it padded to three characters."""
     def make() -> Bounded:
@@ -293,7 +293,7 @@ def origin_reconcile(df: DataFrame, lk: Lookups) -> DataFrame:
     return out.withColumn("acabac", F.when(keep, F.col("acabac")).otherwise(ac)).drop("_aca")
 
 
-# -- P8 --------------------------------------------------------------------------------------
+# -- age at diploma ----------------------------------------------------------------------------
 LEVEL_TYPES = ("AC", "XE", "CB", "XA", "XB", "XD", "DR")
 NORMAL_GROUPS = ("A", "1", "2", "3", "4", "5", "6", "9")
 
@@ -316,7 +316,7 @@ def age_at_diploma(df: DataFrame, lk: Lookups | None = None) -> DataFrame:
     )
 
 
-# -- J21 -------------------------------------------------------------------------------------
+# -- diploma status ----------------------------------------------------------------------------
 def diploma_status(df: DataFrame, lk: Lookups) -> DataFrame:
     """National ('DN') or institution-specific diploma type; blank or unknown is 'DN'."""
     t = lk.sheet_dict("I_DNDU", ["typ_dipl"], ["dndu"])
@@ -324,7 +324,7 @@ def diploma_status(df: DataFrame, lk: Lookups) -> DataFrame:
     return out.withColumn("dndu", F.coalesce(blank_to_null(F.col("dndu")), F.lit("DN")))
 
 
-# -- J22 -------------------------------------------------------------------------------------
+# -- degree family -----------------------------------------------------------------------------
 OTHER_DIPLOMAS = ("6001000", "6004000", "8000010")
 # Bachelor variants by course type for diploma type XA.
 BACHELOR_TRACKS = {"0001291": "LIC_L_LAS", "0001408": "LIC_L_LSPS", "0001487": "LIC_L_CPES"}
@@ -345,7 +345,7 @@ def degree_family(df: DataFrame, lk: Lookups) -> DataFrame:
     ).drop("_lmd", "_lmdbis")
 
 
-# -- J24 -------------------------------------------------------------------------------------
+# -- technology speciality ---------------------------------------------------------------------
 IUT_COLUMNS = ("correspondanceiut", "speciut", "optiut", "parcoursbut")
 
 
@@ -356,7 +356,7 @@ def technology_speciality(df: DataFrame, lk: Lookups) -> DataFrame:
     return out.withColumns({c: F.coalesce(blank_to_null(F.col(c)), F.lit("AUTRES")) for c in IUT_COLUMNS})
 
 
-# -- J25 -------------------------------------------------------------------------------------
+# -- geography codes ---------------------------------------------------------------------------
 def geography_codes(df: DataFrame, lk: Lookups) -> DataFrame:
     """Department and urban area of the unit site, urban area of the seat."""
     t = lk.sheet_dict("LES_COMMUNES", ["com_code"], ["dep_id", "uucr_id"])
@@ -365,7 +365,7 @@ def geography_codes(df: DataFrame, lk: Lookups) -> DataFrame:
     return lookup(out, t, [(F.col("cometa"), "com_code")], {"uucretab": "uucr_id"})
 
 
-# -- J26 -------------------------------------------------------------------------------------
+# -- origin proximity --------------------------------------------------------------------------
 NON_BACHELIER = "9 - non-bachelier"
 NOT_KNOWN = "5 - NR"
 
@@ -408,7 +408,7 @@ def origin_proximity(df: DataFrame, lk: Lookups) -> DataFrame:
     ).drop("_pb", "_prb")
 
 
-# -- J27 -------------------------------------------------------------------------------------
+# -- regions -----------------------------------------------------------------------------------
 def region_vintages(df: DataFrame, lk: Lookups) -> DataFrame:
     """Region of residence under the old and the new regional boundaries."""
     old = lk.sheet_dict("DEPTOREG", ["in"], ["out"])
@@ -417,7 +417,7 @@ def region_vintages(df: DataFrame, lk: Lookups) -> DataFrame:
     return lookup(out, new, [(F.col("deprespa"), "in")], {"regrespa16": "out"})
 
 
-# -- J28 -------------------------------------------------------------------------------------
+# -- country groups ----------------------------------------------------------------------------
 COUNTRY_GROUPS = ("ue_28", "ue_27", "ue_euro", "ocde_membres", "ocde_obs", "bologne", "brics")
 FRANCE = "100"
 
@@ -431,7 +431,7 @@ def country_groups(df: DataFrame, lk: Lookups) -> DataFrame:
     return out.withColumns(cols).drop(*[f"_{g}" for g in COUNTRY_GROUPS])
 
 
-# -- P9, P10 ---------------------------------------------------------------------------------
+# -- foreign students and mobility -------------------------------------------------------------
 FOREIGN_BACS = ("0031", "0001", "0002")
 
 
@@ -451,7 +451,7 @@ def international_mobility(df: DataFrame, lk: Lookups | None = None) -> DataFram
     return df.withColumn("mobintern", F.when(foreign & abroad, F.lit("M")).otherwise(F.lit("X")))
 
 
-# -- P11 -------------------------------------------------------------------------------------
+# -- headcounts --------------------------------------------------------------------------------
 def headcount_measures(df: DataFrame, lk: Lookups | None = None) -> DataFrame:
     """Main, secondary and total headcounts, and variants without double counts.
 

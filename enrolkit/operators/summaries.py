@@ -78,7 +78,7 @@ def crosstab_columns(cats: dict[str, list[str | None]], plan: Sequence[tuple[str
     return cells
 
 
-# -- A4 ---------------------------------------------------------------------------------------
+# -- open-data roll-ups ------------------------------------------------------------------------
 def od_rollup(cube: DataFrame) -> DataFrame:
     """`od`: the labelled cube summed by the 69 published keys (blank keys as NULL)."""
     rows = with_columns_present(blanks_to_null(cube, OD_VARS_ODOD), OD_VARS_ODOD)
@@ -116,7 +116,7 @@ def size_warning(check: DataFrame) -> str | None:
     return f"restricted roll-up exceeds {ODOD_ROW_LIMIT} rows ({detail})"
 
 
-# -- A5 ---------------------------------------------------------------------------------------
+# -- dashboards --------------------------------------------------------------------------------
 CITY_URBAN_AREA = "UU00851"
 DASHBOARD_MEASURES = [m for m in OD_VARS_NUM if m not in ("efft", "efft_ss_cpge")]
 COARSE_DROPS = ("optiut", "parcoursbut")
@@ -155,7 +155,7 @@ def dashboard_tables(cube: DataFrame, lk: Lookups) -> tuple[DataFrame, DataFrame
     return layout(fine, VARS_SORT), layout(coarse, [c for c in VARS_SORT if c.lower() not in COARSE_DROPS])
 
 
-# -- A6 ---------------------------------------------------------------------------------------
+# -- institution directory ---------------------------------------------------------------------
 DIRECTORY_FIELDS = [
     "type", "uo_lib", "uucr_id", "uucr_nom", "com_code", "com_nom", "dep_id", "dep_nom", "aca_id", "aca_nom",
     "reg_id", "reg_nom", "coordonnees",
@@ -188,7 +188,7 @@ def institution_directory(cube: DataFrame, lk: Lookups) -> DataFrame:
     return out.select(*[F.col(c).alias(c.upper()) for c in out.columns])
 
 
-# -- A8 ---------------------------------------------------------------------------------------
+# -- institution summary -----------------------------------------------------------------------
 BLOCK_SCOPE = "Sans double compte des établissements-composantes pour les EPE"
 BLOCK_MEMBERS = "* Attention : doubles comptes, établissement-composante"
 
@@ -220,7 +220,7 @@ def institution_summary(od: DataFrame, measure: str = "effectif") -> DataFrame:
     return rename_by_map(out.select(*cols), "names_vars_num")
 
 
-# -- A9 ---------------------------------------------------------------------------------------
+# -- teacher-school summary --------------------------------------------------------------------
 TEACHER_MEASURES = [m for m in OD_VARS_NUM_INIT if m not in ("nbach", "nbach_ss_cpge", "eff_dei")]
 
 
@@ -245,7 +245,7 @@ def teacher_school_summary(od: DataFrame) -> DataFrame:
     return rename_by_map(out, "names_vars_num")
 
 
-# -- A10 --------------------------------------------------------------------------------------
+# -- structure summary -------------------------------------------------------------------------
 INST = "etablissement_id_paysage"
 # Sub-structure levels: (id column, pairs of columns that must differ, extra column or None, label).
 STRUCTURE_LEVELS: list[tuple[str, tuple[tuple[str, str], ...], str | None, str]] = [
@@ -304,7 +304,7 @@ def structure_summary(od2: DataFrame) -> DataFrame:
     return rename_by_map(out.select(*cols), "names_vars_num")
 
 
-# -- A11 --------------------------------------------------------------------------------------
+# -- diploma summary ---------------------------------------------------------------------------
 DIPLOMA_MEASURES = [m for m in OD_VARS_NUM_INIT if m not in ("nbach", "nbach_ss_cpge")]
 DOCTORAL_FAMILIES = ("DOCT", "HDR")
 UNLISTED_TYPE = "09"
