@@ -27,18 +27,33 @@ WIDTH = 50
 PIECE = 24
 SPAN = WIDTH - PIECE + 1  # pieces in a string, and most strings in a run
 BLOCK_BYTES = 8_000_000
-CHUNK = 1 << 16
+# Strings looked at together; with the pieces that follow, their places fit in 16 bits.
+CHUNK = (1 << 16) - SPAN
+FACTORS = np.random.default_rng(3).integers(0, 2**31, 6).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 NO_KEY = -(2**63)
 
 
-def pieces(data: np.ndarray, start: int, n: int) -> np.ndarray:
-    """Hash values of the n pieces of PIECE bytes from `start`."""
-    a, b, c = (np.ndarray(n, "<u8", data, start + 8 * k, (1,)) for k in range(PIECE // 8))
-    codes = (a * np.uint64(0x9E3779B97F4A7C15)) ^ (b * np.uint64(0xC2B2AE3D27D4EB4F))
-    codes ^= codes >> np.uint64(32)
-    codes = (codes + c) * np.uint64(0xD6E8FEB86659FD93)
-    codes ^= codes >> np.uint64(32)
-    return codes * np.uint64(0x9E3779B97F4A7C15)
+def mixed(codes: np.ndarray) -> np.ndarray:
+    codes = (codes ^ (codes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return codes ^ (codes >> np.uint64(32))
+
+
+def piece_order(data: np.ndarray, start: int, n: int) -> np.ndarray:
+    """Hash values of the n pieces of PIECE bytes from `start`, which put the pieces of a string in order."""
+    codes = data[start : start + n + PIECE - 1].astype(np.uint32) * FACTORS[0]
+    for k, width in enumerate((1, 2, 4, 8)):
+        codes = codes[:-width] * FACTORS[k + 1] + codes[width:]
+    codes = codes[:-8] * FACTORS[5] + codes[8:]  # 16 bytes and the 16 that end 8 further on
+    codes ^= codes >> np.uint32(15)
+    return codes * np.uint32(0x2C1B3C6D)
+
+
+def piece_names(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Longer hash values of the pieces at `places`, which tell pieces apart."""
+    codes = np.zeros(len(places), np.uint64)
+    for k in range(0, PIECE, 8):
+        codes = mixed(codes + np.ndarray(len(data) - PIECE + 1, "<u8", data, k, (1,))[places])
+    return codes
 
 
 def least_ahead(codes: np.ndarray, span: int) -> np.ndarray:
@@ -66,33 +81,28 @@ class Block:
 
     def find_runs(self) -> None:
         total = len(self.data) - WIDTH + 1
-        starts, counts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        starts, counts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         if total > 0:
             whole = np.ones(total + WIDTH, bool)  # strings that end inside their document
             for back in range(1, WIDTH):
                 at = self.ends - back
                 whole[at[at >= 0]] = False
-            whole = whole[:total]
             for start in range(0, total, CHUNK):
                 n = min(CHUNK, total - start)
-                least = least_ahead(pieces(self.data, start, n + SPAN - 1), SPAN)
+                # The place in the lower half makes the first of equal pieces the smallest.
+                order = piece_order(self.data, start, n + SPAN - 1) & np.uint32(0xFFFF0000)
+                least = least_ahead(order | np.arange(len(order), dtype=np.uint32), SPAN)
                 valid = whole[start : start + n]
                 change = np.ones(n + 1, bool)
                 change[1:-1] = (least[1:] != least[:-1]) | (valid[1:] != valid[:-1])
                 edges = np.flatnonzero(change)
-                first, length = edges[:-1], np.diff(edges)
-                kept = valid[first]
-                first, length = first[kept], length[kept]
-                # Text that repeats itself has long runs; cut them to the usual length.
-                parts = -(-length // SPAN)
-                number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-                anchors.append(np.repeat(least[first], parts))
-                counts.append(np.minimum(np.repeat(length, parts) - number * SPAN, SPAN))
-                starts.append(np.repeat(first, parts) + number * SPAN + start)
-        self.first, self.count = np.concatenate(starts), np.concatenate(counts)
-        codes = np.concatenate(anchors)
-        codes = (codes ^ (codes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-        self.code = codes ^ (codes >> np.uint64(32))
+                kept = valid[edges[:-1]]
+                first = edges[:-1][kept]
+                starts.append(first + start)
+                counts.append(np.diff(edges)[kept])
+                anchors.append((least[first] & np.uint32(0xFFFF)).astype(np.int64) + start)
+        self.first, self.count, self.anchor = np.concatenate(starts), np.concatenate(counts), np.concatenate(anchors)
+        self.code = piece_names(self.data, self.anchor) if len(self.anchor) else np.zeros(0, np.uint64)
         self.doc = np.searchsorted(self.ends, self.first, "right")
 
     def anchors(self, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,7 +116,10 @@ class Block:
         return found, least < most, at
 
     def shared_runs(self, buckets: int, shared: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray, np.ndarray]:
-        """Runs with anchors that several documents have; for each its distinct text; texts, their first keys, buckets."""
+        """Runs whose anchors several documents have, and the number of each one's text.
+
+        Then the distinct texts, and for each the run in which it comes first, and its bucket.
+        """
         found, _, at = self.anchors(buckets)
         flags = [np.zeros(0, bool)]
         names, sizes = np.unique(found >> np.uint64(32), return_counts=True)
@@ -117,7 +130,7 @@ class Block:
         begin, end = self.first[runs], self.first[runs] + self.count[runs] + WIDTH - 1
         text = np.array([numbers.setdefault(self.bytes[a:b], len(numbers)) for a, b in zip(begin.tolist(), end.tolist(), strict=True)], np.int64)
         heads = np.unique(text, return_index=True)[1]
-        return runs, text, list(numbers), self.keys[self.doc[runs[heads]]], (found[at[runs[heads]]] >> np.uint64(32)).astype(np.int64)
+        return runs, text, list(numbers), runs[heads], (found[at[runs[heads]]] >> np.uint64(32)).astype(np.int64)
 
 
 def packed(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
@@ -164,17 +177,20 @@ def remove(docs: DataFrame, key: str, text: str, carry: list[str], as_text: bool
         return pa.table({"block": table["block"], "bucket": table["bucket"], "shared": pa.array(answers, pa.binary()), "earlier": pa.nulls(len(answers), pa.binary())})
 
     def send_runs(table: pa.Table, answers: pa.Table) -> pa.Table:
-        *_, texts, firsts, at = Block(table).shared_runs(buckets, dict(zip(answers["bucket"].to_pylist(), answers["shared"].to_pylist(), strict=True)))
+        block = Block(table)
+        *_, texts, heads, at = block.shared_runs(buckets, dict(zip(answers["bucket"].to_pylist(), answers["shared"].to_pylist(), strict=True)))
         order = np.argsort(at, kind="stable")
-        names, heads = np.unique(at[order], return_index=True)
-        parts = np.split(order, heads[1:])[: len(names)]
+        names, edges = np.unique(at[order], return_index=True)
+        parts = np.split(order, edges[1:])[: len(names)]
         lengths = np.array([len(x) for x in texts], np.uint8)
+        anchors, firsts = (block.anchor[heads] - block.first[heads]).astype(np.uint8), block.keys[block.doc[heads]]
         return pa.table(
             {
                 "bucket": pa.array(names.astype(np.int32)),
                 "block": pa.array([table["block"][0].as_py()] * len(names), pa.int32()),
                 "texts": pa.array([b"".join([texts[i] for i in part.tolist()]) for part in parts], pa.binary()),
                 "lengths": pa.array([lengths[part].tobytes() for part in parts], pa.binary()),
+                "anchors": pa.array([anchors[part].tobytes() for part in parts], pa.binary()),
                 "firsts": pa.array([firsts[part].tobytes() for part in parts], pa.binary()),
             }
         )
@@ -188,10 +204,18 @@ def remove(docs: DataFrame, key: str, text: str, carry: list[str], as_text: bool
         at = np.array([numbers.setdefault(together[a:b], len(numbers)) for a, b in zip([0, *ends[:-1]], ends, strict=True)], np.int64)
         least = np.full(len(numbers), 2**63 - 1)
         np.minimum.at(least, at, first)
-        each = np.array([len(x) for x in numbers], np.int64)
+        # An anchor stands in a run as its number in three digits: the order is another, but equal stays equal.
+        anchor = np.empty(len(numbers), np.int64)
+        anchor[at] = np.concatenate(packed(table["anchors"], np.uint8))
+        known: dict[bytes, int] = {}
+        short = []
+        for run, a in zip(numbers, anchor.tolist(), strict=True):
+            number = known.setdefault(run[a : a + PIECE], len(known))
+            short.append(run[:a] + bytes((number // 64516, number // 254 % 254, number % 254)) + run[a + PIECE :])
         # UTF-8 has no byte 255, so all symbols can move up by one and leave 0 free.
-        data = np.frombuffer(b"".join(numbers), np.uint8) + np.uint8(1)
-        string, start, owner = least_by_window(data, np.cumsum(each), each, least, WIDTH)
+        each = np.array([len(x) for x in short], np.int64)
+        data = np.frombuffer(b"".join(short), np.uint8) + np.uint8(1)
+        string, start, owner = least_by_window(data, np.cumsum(each), each, least, WIDTH - PIECE + 3)
         table_of = np.full((len(numbers), SPAN), 2**63 - 1)
         table_of[string, start] = owner
         earlier = ((table_of[at] < first[:, None]) << np.arange(SPAN)).sum(axis=1).astype(np.uint32)
@@ -201,7 +225,8 @@ def remove(docs: DataFrame, key: str, text: str, carry: list[str], as_text: bool
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(table)
         known = {name: dict(x for x in zip(answers["bucket"].to_pylist(), answers[name].to_pylist(), strict=True) if x[1] is not None) for name in ("shared", "earlier")}
-        runs, text, _, firsts, at = block.shared_runs(buckets, known["shared"])
+        runs, text, _, heads, at = block.shared_runs(buckets, known["shared"])
+        firsts = block.keys[block.doc[heads]]
         earlier = np.zeros(len(firsts), np.uint32)
         order = np.argsort(at, kind="stable")
         if len(order):
@@ -234,7 +259,7 @@ def remove(docs: DataFrame, key: str, text: str, carry: list[str], as_text: bool
     by_block = rows.groupBy("block")
     asked = by_block.applyInArrow(ask_anchors, "bucket int, block int, names binary, several binary")
     shared = asked.groupBy("bucket").applyInArrow(find_shared, "block int, bucket int, shared binary, earlier binary")
-    sent = by_block.cogroup(shared.groupBy("block")).applyInArrow(send_runs, "bucket int, block int, texts binary, lengths binary, firsts binary")
+    sent = by_block.cogroup(shared.groupBy("block")).applyInArrow(send_runs, "bucket int, block int, texts binary, lengths binary, anchors binary, firsts binary")
     earlier = sent.groupBy("bucket").applyInArrow(find_earlier, "block int, bucket int, shared binary, earlier binary")
     known = shared.unionByName(earlier)
     return by_block.cogroup(known.groupBy("block")).applyInArrow(cut, f"doc {kind}, n_bytes long, n_removed long, n_spans long, left binary")
