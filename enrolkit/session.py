@@ -46,13 +46,14 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, **options: str) -> DataFrame:
     """Cut the lineage of a derived table: write it once as Parquet in the shared work folder and read it back.
 
     The plan is computed once; a lost executor later costs a re-read, not a
-    recomputation of the chain; and readers get column pruning.
+    recomputation of the chain; and readers get column pruning. `options` go to
+    the Parquet writer, such as `compression`.
     """
     spark = df.sparkSession
     path = f"{work_root(spark)}/stage-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").options(**options).parquet(path)
     return spark.read.parquet(path)
