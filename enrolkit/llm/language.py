@@ -87,8 +87,8 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
     return counts.withColumn("place", place).where(F.col("place") <= size).select("lang", "gram", "place")
 
 
-def identify(docs: DataFrame, profiles: DataFrame, key: str = "doc_id", text: str = "text", size: int = PROFILE_SIZE) -> DataFrame:
-    """Return (key, lang_pred, score) for every row of `docs`, repeated rows included.
+def label(docs: DataFrame, profiles: DataFrame, text: str = "text", size: int = PROFILE_SIZE) -> DataFrame:
+    """Return (doc, lang_pred, score) for every row of `docs`, repeated rows included; `doc` has all its columns.
 
     `lang_pred` is `und` with score 0 where the text is null or has no letter, or no language was learned. Equal
     distances go to the language that sorts first. The score is 1 for a profile equal to the language's and 0 for
@@ -118,7 +118,13 @@ def identify(docs: DataFrame, profiles: DataFrame, key: str = "doc_id", text: st
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             found = [nearest(one) for one in batch["text"].to_pylist()]
-            yield pa.record_batch([batch[0], pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], names=[key, "lang_pred", "score"])
+            yield pa.record_batch([batch["doc"], pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], names=["doc", "lang_pred", "score"])
+
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(text).alias("text"))
+    return rows.mapInArrow(predict, f"doc {rows.schema['doc'].dataType.simpleString()}, lang_pred string, score double")
 
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, F.col(text).alias("text")).mapInArrow(predict, f"`{key}` {kind}, lang_pred string, score double")
+
+def identify(docs: DataFrame, profiles: DataFrame, key: str = "doc_id", text: str = "text", size: int = PROFILE_SIZE) -> DataFrame:
+    """Return (key, lang_pred, score) for every row; see `label`."""
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return label(rows, profiles, size=size).select(F.col("doc.key").alias(key), "lang_pred", "score")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrolkit.llm import language, line_rules, near_copies, passages
+from enrolkit.llm import id_files, language, line_rules, near_copies, packing, passages
 
 
 def held_out(key: str = "doc_id") -> Column:
@@ -13,6 +15,11 @@ def held_out(key: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string")) % 3 == 1, F.lit(False))
 
 
+def tokenizer(name: str) -> str:
+    """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def document_language(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document, learned from the labelled documents that are not held out."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
@@ -33,3 +40,15 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Bytes of every document that repeat passages of documents with smaller ids."""
     return passages.repeated_bytes(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def document_id_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of all documents to plane files and read them back."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    return id_files.read_ids(id_files.write_ids(docs, tokenizer("word_bpe_49k.json"), 1, id_files.new_folder(docs)))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Pack all documents into sequences of 1024 tokens."""
+    pieces = packing.pack(spark.read.parquet(f"{root}/documents.parquet"), tokenizer("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
