@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrolkit.llm import id_files, language, line_rules, near_copies, packing, passages
+from enrolkit.llm import archives, encoding, id_files, language, line_rules, near_copies, packing, passages
+from enrolkit.llm.files import new_folder
 
 
 def held_out(key: str = "doc_id") -> Column:
@@ -45,10 +46,24 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def document_id_files(spark: SparkSession, root: str) -> DataFrame:
     """Write the token ids of all documents to plane files and read them back."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    return id_files.read_ids(id_files.write_ids(docs, tokenizer("word_bpe_49k.json"), 1, id_files.new_folder(docs)))
+    return id_files.read_ids(id_files.write_ids(docs, tokenizer("word_bpe_49k.json"), 1, new_folder(spark, "ids")))
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens."""
     pieces = packing.pack(spark.read.parquet(f"{root}/documents.parquet"), tokenizer("byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to WARC archives and read them back."""
+    packages = archives.write_archives(spark.read.parquet(f"{root}/pages.parquet"), new_folder(spark, "archives"))
+    return archives.read_archives(packages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of every document and the text that they decode to, as digests."""
+    found = encoding.encode_texts(spark.read.parquet(f"{root}/documents.parquet"), tokenizer("word_bpe_49k.json"))
+    return found.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )

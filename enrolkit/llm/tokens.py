@@ -8,11 +8,12 @@ from functools import cache
 
 import numpy as np
 
-# Words whose ids a worker remembers; then it starts afresh.
+# Pieces of text whose ids a worker remembers; twice as many for a time.
 REMEMBERED = 300_000
 LONGEST_REMEMBERED = 60
 TWO_BLANKS = re.compile(r"\s\s|^\s|\s$")
 SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
+STOPS = ".,;:!?"
 
 
 def pieces_of(text: str) -> list[str]:
@@ -23,6 +24,23 @@ def pieces_of(text: str) -> list[str]:
     return text.split(" ") if TWO_BLANKS.search(text) is None else SINGLE_BLANK.split(text)
 
 
+def words_of(piece: str) -> list[str]:
+    """Take a piece apart at line ends and before the stops that follow a word; tokenizers cut there too."""
+    found = []
+    if "\n" in piece:
+        if TWO_BLANKS.search(piece, 1):
+            return [piece]
+        first, *rest = piece.split("\n")
+        if first in ("", " "):
+            return [piece]
+        found = words_of(first)
+        for line in rest:
+            found += ["\n", *words_of(line)]
+        return found
+    word = piece.rstrip(STOPS)
+    return [word, piece[len(word) :]] if len(word) < len(piece) and word.lstrip(" ").isalpha() else [piece]
+
+
 class Encoder:
     """Encodes as the tokenizer in `path` does without added special tokens.
 
@@ -37,31 +55,49 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}  # by what follows the blank
+        self.words: dict[str, bytes] = {}
+        self.older: tuple[dict[str, bytes], dict[str, bytes]] = ({}, {})
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def learn(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces; they are put together from words, which recur more often."""
+        parts = [words_of(x) for x in pieces]
+        words, older = self.words, self.older[1]
+        new = []
+        for word in {w for x in parts for w in x if w not in words}:
+            if word in older:
+                words[word] = older[word]
+            else:
+                new.append(word)
+        words.update(zip(new, self.encode_whole(new), strict=True))
+        found = [b"".join(map(words.__getitem__, x)) for x in parts]
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del words[word]
+        return found
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        found = []
-        for text in texts:
-            if any(x in text for x in self.special):
-                found += self.encode_whole([text])
-                continue
-            first, *rest = pieces_of(text)
-            known = self.known
-            new = list({x for x in rest if x not in known})
-            if new:
-                if len(known) > REMEMBERED:
-                    known.clear()
-                    new = list(set(rest))
-                ids = self.encode_whole([" " + x for x in new])
-                known.update(zip(new, ids, strict=True))
-            found.append(b"".join([*self.encode_whole([first]), *map(known.__getitem__, rest)]))
-            for x in new:
-                if len(x) > LONGEST_REMEMBERED:
-                    del known[x]
+        if len(self.pieces) > REMEMBERED or len(self.words) > REMEMBERED:
+            self.older = self.pieces, self.words
+            self.pieces, self.words = {}, {}
+        cut = [None if any(x in text for x in self.special) else pieces_of(text) for text in texts]
+        firsts = iter(self.learn([x.pop(0) for x in cut if x is not None]))
+        pieces, older = self.pieces, self.older[0]
+        new = []
+        for piece in set().union(*(x for x in cut if x)).difference(pieces):
+            if piece in older:
+                pieces[piece] = older[piece]
+            else:
+                new.append(piece)
+        pieces.update(zip(new, self.learn([" " + x for x in new]), strict=True))
+        found = [self.encode_whole([text])[0] if x is None else next(firsts) + b"".join(map(pieces.__getitem__, x)) for text, x in zip(texts, cut, strict=True)]
+        for piece in new:
+            if len(piece) > LONGEST_REMEMBERED:
+                del pieces[piece]
         return found
 
 
