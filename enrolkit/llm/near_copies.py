@@ -16,13 +16,13 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrolkit.llm.batches import text_slices
 from enrolkit.llm.components import connected
+from enrolkit.llm.words import STEP, hash_words, mixed, words_of
 from enrolkit.session import materialize
 
 SHINGLE = 5
@@ -36,16 +36,6 @@ DIVISIONS = 3
 _seeds = np.random.default_rng(5)
 XORS = _seeds.integers(0, 2**63, (SKETCHES, 1), np.uint64)
 FACTORS = _seeds.integers(0, 2**63, (SKETCHES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
-STEP = np.uint64(0x9E3779B97F4A7C15)
-
-
-def words_of(text: str | None) -> list[str]:
-    return (text or "").lower().split()
-
-
-def mixed(codes: np.ndarray) -> np.ndarray:
-    codes = (codes ^ (codes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return codes ^ (codes >> np.uint64(29))
 
 
 def shingles(hashed: np.ndarray) -> np.ndarray:
@@ -130,10 +120,6 @@ def similar(a: np.ndarray, b: np.ndarray, least: float) -> bool:
     return edits_within(a.tolist(), b.tolist(), most) is not None
 
 
-def hash_words(words: list[str]) -> np.ndarray:
-    return pd.util.hash_array(np.array(words, object), categorize=False) if words else np.zeros(0, np.uint64)
-
-
 @lru_cache(maxsize=16)
 def codes_of(text: str) -> np.ndarray:
     """Shingles of a text; pairs with one leader come one after another."""

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrolkit.llm import archives, encoding, id_files, language, line_rules, near_copies, packing, passages
+from enrolkit.llm import archives, backoff, encoding, id_files, language, line_rules, near_copies, packing, passages, search
 from enrolkit.llm.files import new_folder
 
 
@@ -67,3 +67,14 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Stupid-backoff score of every document under the counts of all others."""
+    return backoff.score(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for every fiftieth document, whose whole text is the query."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    return search.top_k(docs, docs.where(F.col("doc_id") % 50 == 0))
