@@ -52,7 +52,7 @@ class Writer:
 
     def __init__(self, file: pa.NativeFile, kind: str, block: int = BLOCK) -> None:
         self.file, self.kind, self.block = file, kind, block
-        self.pack = zstandard.ZstdCompressor(level=3).compress
+        self.pack = zstandard.ZstdCompressor(level=1).compress
         self.waiting, self.n_waiting, self.at, self.n_ids = [], 0, 0, 0
         self.index = {"kind": kind, "blocks": [], "keys": [], "lengths": []}
 

@@ -178,7 +178,12 @@ def links(nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
         pairs = materialize(open_.join(leaders.select("bucket", (-F.col("best.node")).alias("leader")), "bucket").where("node != leader"))
         confirmed = materialize(confirm(pairs.select("node", "leader").distinct(), texts, least))
         found = confirmed if found is None else found.unionByName(confirmed)
-        rest = pairs.join(confirmed, ["node", "leader"], "left_anti").select("node", "bucket", "number", "used")
+        # A bucket is settled when links, wherever they were found, connect all its members.
+        roots = connected(found, "node", "leader")
+        a, b = roots.select("node", F.col("root").alias("a")), roots.select(F.col("node").alias("leader"), F.col("root").alias("b"))
+        apart = F.coalesce("a", "node") != F.coalesce("b", "leader")
+        unsettled = pairs.join(a, "node", "left").join(b, "leader", "left").where(apart).select("bucket").distinct()
+        rest = pairs.join(confirmed, ["node", "leader"], "left_anti").join(unsettled, "bucket", "left_semi").select("node", "bucket", "number", "used")
         # Divide by the next sketches; the exclusive or names the set of sketches used, whichever came first.
         steps = F.array(*[((F.col("number") + k) % SKETCHES).cast("int") for k in range(1, DIVISIONS + 1)])
         further = rest.select("node", "bucket", "used", F.explode(steps).alias("number")).where("used & shiftleft(1L, number) = 0")

@@ -4,26 +4,17 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import cache
 
-import numpy as np
-
 # Pieces of text whose ids a worker remembers; twice as many for a time.
-REMEMBERED = 300_000
+REMEMBERED = 400_000
 LONGEST_REMEMBERED = 60
 TWO_BLANKS = re.compile(r"\s\s|^\s|\s$")
 SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 STOPS = ".,;:!?"
 
 
-def pieces_of(text: str) -> list[str]:
-    """Cut a text at every single blank between two other characters; the blank belongs to what follows.
-
-    Byte-pair tokenizers that split at white space never join ids across such a cut.
-    """
-    return text.split(" ") if TWO_BLANKS.search(text) is None else SINGLE_BLANK.split(text)
-
-
 def words_of(piece: str) -> list[str]:
     """Take a piece apart at line ends and before the stops that follow a word; tokenizers cut there too."""
     found = []
@@ -60,7 +51,18 @@ class Encoder:
         self.older: tuple[dict[str, bytes], dict[str, bytes]] = ({}, {})
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def cut(self, text: str) -> list[str]:
+        """Cut a text at every single blank between two other characters; the blank belongs to what follows.
+
+        Byte-pair tokenizers that split at white space never join ids across such a cut.
+        """
+        pieces = text.split(" ")
+        known = self.pieces
+        if any(x not in known and (not x or x[0].isspace() or x[-1].isspace()) for x in pieces):
+            return SINGLE_BLANK.split(text)
+        return pieces
 
     def learn(self, pieces: list[str]) -> list[bytes]:
         """Ids of pieces; they are put together from words, which recur more often."""
@@ -84,7 +86,7 @@ class Encoder:
         if len(self.pieces) > REMEMBERED or len(self.words) > REMEMBERED:
             self.older = self.pieces, self.words
             self.pieces, self.words = {}, {}
-        cut = [None if any(x in text for x in self.special) else pieces_of(text) for text in texts]
+        cut = [None if any(x in text for x in self.special) else self.cut(text) for text in texts]
         firsts = iter(self.learn([x.pop(0) for x in cut if x is not None]))
         pieces, older = self.pieces, self.older[0]
         new = []
