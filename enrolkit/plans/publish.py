@@ -68,7 +68,7 @@ def publish(spark: SparkSession, cube: DataFrame, lk: Lookups, out_dir: str) ->
     for name, df in tables.items():
         path = f"{out_dir}/{name}"
         write_delimited(df, path, TAB, sink_order(name))
-        counted = spark.read.option("header", True).option("sep", TAB).csv(path).agg(F.count(F.lit(1)).alias("n_rows"))
+        counted = spark.read.option("header", True).option("sep", TAB).option("multiLine", True).option("escape", '"').csv(path).agg(F.count(F.lit(1)).alias("n_rows"))
         counted = counted.select(F.lit(name).alias("table"), "n_rows")
         manifest = counted if manifest is None else manifest.unionByName(counted)
     return manifest

@@ -41,3 +41,12 @@ def test_delimited_quoting_and_nulls(spark):
     lines = written_lines(spark, path).orderBy("line_no").collect()
     assert [r["line_no"] for r in lines] == list(range(len(lines)))
     assert lines[0]["text"] == "k;v"
+
+
+def test_delimited_file_of_many_partitions_is_complete_and_in_order(spark):
+    path = f"{new_folder(spark, 'export-test')}/t"
+    df = spark.range(0, 500, 1, 7).select((F.col("id") * 37 % 500).alias("k"))
+    write_delimited(df, path, ";", [F.col("k").desc()])
+    files = [f for f in os.listdir(local(path)) if f.endswith(".csv")]
+    assert len(files) == 1
+    assert open(os.path.join(local(path), files[0])).read().split() == ["k", *map(str, range(499, -1, -1))]
