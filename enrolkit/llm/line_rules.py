@@ -99,7 +99,7 @@ def scan(docs: DataFrame, host: str, text: str, carry: list[str]) -> DataFrame:
     )
     kind = rows.schema["doc"].dataType.simpleString()
     statistics = ", ".join(f"{name} long" for name in STATISTICS)
-    return materialize(rows.mapInArrow(read, f"row long, host string, doc {kind}, copy long, {statistics}, lines array<struct<line: long, words: long>>"))
+    return materialize(rows.mapInArrow(read, f"row long, host string, doc {kind}, copy long, {statistics}, lines array<struct<line: long, words: long>>"), compression="zstd")
 
 
 def judge(scanned: DataFrame, max_docs: int, min_left_pct: int) -> DataFrame:

@@ -141,7 +141,7 @@ def scan(docs: DataFrame, key: str, text: str, carry: list[str]) -> DataFrame:
             yield pa.record_batch({"row": batch["row"], "doc": batch["doc"], "text": batch["text"], "copy": pa.array(copies, pa.binary()), "keys": pa.array(keys, pa.list_(pa.int64()))})
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in carry]).alias("doc"), F.col(text).alias("text"))
-    return materialize(rows.mapInArrow(read, f"row long, doc {rows.schema['doc'].dataType.simpleString()}, text string, copy binary, keys array<long>"))
+    return materialize(rows.mapInArrow(read, f"row long, doc {rows.schema['doc'].dataType.simpleString()}, text string, copy binary, keys array<long>"), compression="zstd")
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -200,7 +200,7 @@ def grouped(docs: DataFrame, key: str, text: str, least: float, carry: list[str]
     # Only texts that share a sketch with another text are read again.
     keys = nodes.select("node", F.posexplode("keys").alias("number", "key"))
     shared = keys.join(keys.groupBy("number", "key").count().where("count > 1"), ["number", "key"], "left_semi").select("node").distinct()
-    texts = materialize(scanned.select(F.col("row").alias("node"), "text").join(shared, "node", "left_semi"))
+    texts = materialize(scanned.select(F.col("row").alias("node"), "text").join(shared, "node", "left_semi"), compression="zstd")
     roots = connected(links(nodes, texts, least), "node", "leader")
     rows = scanned.select("row", "doc", "copy", F.col("doc")[key].alias("id"))
     rows = rows.join(nodes.select("copy", "node"), "copy", "left").join(roots, "node", "left")
