@@ -7,29 +7,14 @@ import re
 from array import array
 from functools import cache
 
+import numpy as np
+
 # Pieces of text whose ids a worker remembers; twice as many for a time.
 REMEMBERED = 400_000
 LONGEST_REMEMBERED = 60
-TWO_BLANKS = re.compile(r"\s\s|^\s|\s$")
+# New pieces that the tokenizer gets at a time.
+TOGETHER = 1000
 SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
-STOPS = ".,;:!?"
-
-
-def words_of(piece: str) -> list[str]:
-    """Take a piece apart at line ends and before the stops that follow a word; tokenizers cut there too."""
-    found = []
-    if "\n" in piece:
-        if TWO_BLANKS.search(piece, 1):
-            return [piece]
-        first, *rest = piece.split("\n")
-        if first in ("", " "):
-            return [piece]
-        found = words_of(first)
-        for line in rest:
-            found += ["\n", *words_of(line)]
-        return found
-    word = piece.rstrip(STOPS)
-    return [word, piece[len(word) :]] if len(word) < len(piece) and word.lstrip(" ").isalpha() else [piece]
 
 
 class Encoder:
@@ -45,14 +30,30 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.special = [t.content for t in added.values()]
+        self.mark = next(((i, t.content) for i, t in added.items() if t.special and not (t.lstrip or t.rstrip or t.normalized)), None)
         self.pieces: dict[str, bytes] = {}  # by what follows the blank
-        self.words: dict[str, bytes] = {}
-        self.older: tuple[dict[str, bytes], dict[str, bytes]] = ({}, {})
+        self.older: dict[str, bytes] = {}
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces without special tokens.
+
+        Many are joined by a special token, as tokenizers encode what stands on either side of it by itself; that is
+        cheaper than one call for each.
+        """
+        if self.mark is None:
+            return self.encode_whole(pieces)
+        found = []
+        for start in range(0, len(pieces), TOGETHER):
+            (data,) = self.encode_whole([self.mark[1].join(pieces[start : start + TOGETHER])])
+            ends = (np.flatnonzero(np.frombuffer(data, "<u4") == self.mark[0]) * 4).tolist()
+            found += [data[a:b] for a, b in zip([0, *[x + 4 for x in ends]], [*ends, len(data)], strict=True)]
+        return found
+
     def cut(self, text: str) -> list[str]:
         """Cut a text at every single blank between two other characters; the blank belongs to what follows.
 
@@ -64,38 +65,20 @@ class Encoder:
             return SINGLE_BLANK.split(text)
         return pieces
 
-    def learn(self, pieces: list[str]) -> list[bytes]:
-        """Ids of pieces; they are put together from words, which recur more often."""
-        parts = [words_of(x) for x in pieces]
-        words, older = self.words, self.older[1]
-        new = []
-        for word in {w for x in parts for w in x if w not in words}:
-            if word in older:
-                words[word] = older[word]
-            else:
-                new.append(word)
-        words.update(zip(new, self.encode_whole(new), strict=True))
-        found = [b"".join(map(words.__getitem__, x)) for x in parts]
-        for word in new:
-            if len(word) > LONGEST_REMEMBERED:
-                del words[word]
-        return found
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.pieces) > REMEMBERED or len(self.words) > REMEMBERED:
-            self.older = self.pieces, self.words
-            self.pieces, self.words = {}, {}
+        if len(self.pieces) > REMEMBERED:
+            self.older, self.pieces = self.pieces, {}
         cut = [None if any(x in text for x in self.special) else self.cut(text) for text in texts]
-        firsts = iter(self.learn([x.pop(0) for x in cut if x is not None]))
-        pieces, older = self.pieces, self.older[0]
+        firsts = iter(self.encode_pieces([x.pop(0) for x in cut if x is not None]))
+        pieces, older = self.pieces, self.older
         new = []
         for piece in set().union(*(x for x in cut if x)).difference(pieces):
             if piece in older:
                 pieces[piece] = older[piece]
             else:
                 new.append(piece)
-        pieces.update(zip(new, self.learn([" " + x for x in new]), strict=True))
+        pieces.update(zip(new, self.encode_pieces([" " + x for x in new]), strict=True))
         found = [self.encode_whole([text])[0] if x is None else next(firsts) + b"".join(map(pieces.__getitem__, x)) for text, x in zip(texts, cut, strict=True)]
         for piece in new:
             if len(piece) > LONGEST_REMEMBERED:
@@ -107,5 +90,3 @@ class Encoder:
 def encoder(path: str) -> Encoder:
     """The worker's encoder for a tokenizer file, loaded once."""
     return Encoder(path)
-
-
