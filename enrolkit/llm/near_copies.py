@@ -167,6 +167,7 @@ def links(nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     spark = nodes.sparkSession
     keys = nodes.select("node", F.posexplode("keys").alias("number", "key")).withColumn("used", F.lit(1).cast("long") * F.expr("shiftleft(1L, number)"))
     open_, found = keys.select("node", F.xxhash64("number", "key").alias("bucket"), "number", "used"), None
+    a = b = None
     while True:
         sizes = open_.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
         open_ = materialize(open_.join(sizes, "bucket"))
@@ -178,9 +179,11 @@ def links(nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
         pairs = materialize(open_.join(leaders.select("bucket", (-F.col("best.node")).alias("leader")), "bucket").where("node != leader"))
         confirmed = materialize(confirm(pairs.select("node", "leader").distinct(), texts, least))
         found = confirmed if found is None else found.unionByName(confirmed)
-        # A bucket is settled when links, wherever they were found, connect all its members.
-        roots = connected(found, "node", "leader")
-        a, b = roots.select("node", F.col("root").alias("a")), roots.select(F.col("node").alias("leader"), F.col("root").alias("b"))
+        # A bucket is settled when links, wherever they were found, connect all its members. Nearly all links are found
+        # at first; finding components again for the few later ones would cost more than it settles.
+        if a is None:
+            roots = connected(found, "node", "leader")
+            a, b = roots.select("node", F.col("root").alias("a")), roots.select(F.col("node").alias("leader"), F.col("root").alias("b"))
         apart = F.coalesce("a", "node") != F.coalesce("b", "leader")
         unsettled = pairs.join(a, "node", "left").join(b, "leader", "left").where(apart).select("bucket").distinct()
         rest = pairs.join(confirmed, ["node", "leader"], "left_anti").join(unsettled, "bucket", "left_semi").select("node", "bucket", "number", "used")
