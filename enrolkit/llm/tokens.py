@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 
@@ -15,6 +15,9 @@ LONGEST_REMEMBERED = 60
 # New pieces that the tokenizer gets at a time.
 TOGETHER = 1000
 SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
+# A word of Latin letters, and signs that may follow it; an apostrophe could belong to a contraction.
+LETTERS = "".join(c for c in map(chr, range(ord("A"), ord("ÿ") + 1)) if c.isalpha() and c not in "ªµº")
+PLAIN_WORD = re.compile(rf"([{LETTERS}]+)([!-&(-/:-@\[-`{{-~][!-/:-@\[-`{{-~]*)?").fullmatch
 
 
 class Encoder:
@@ -33,9 +36,47 @@ class Encoder:
         added = self.tokenizer.get_added_tokens_decoder()
         self.special = [t.content for t in added.values()]
         self.mark = next(((i, t.content) for i, t in added.items() if t.special and not (t.lstrip or t.rstrip or t.normalized)), None)
+        self.blank, self.spelled = self.spelling()
+        self.signs = lru_cache(10_000)(lambda x: self.encode_whole([x])[0])
         self.pieces: dict[str, bytes] = {}  # by what follows the blank
         self.older: dict[str, bytes] = {}
 
+    def split(self, text: str) -> list[str]:
+        """The words that the tokenizer hands to its model, in the model's spelling."""
+        normal = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        return [x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    def spelling(self) -> tuple[str, dict[int, str] | None]:
+        """How the model spells the blank before a word and each of LETTERS.
+
+        None for the letters if the tokenizer doesn't part words from signs, or looks at more than single letters.
+        """
+        if self.tokenizer.pre_tokenizer is None:
+            return "", None
+        spelled = {ord(x): "".join(self.split(x)) for x in LETTERS}
+        blank = self.split(" a")[0].removesuffix(spelled[ord("a")])
+        as_expected = self.split(f" {LETTERS}.-a") == [blank + LETTERS.translate(spelled), *self.split(".-"), *self.split("a")]
+        return blank, spelled if as_expected else None
+
+    def encode_new(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces that follow a blank.
+
+        Most new pieces are plain words. The model gets these directly, as splitting text takes most of a tokenizer's
+        time.
+        """
+        found = [PLAIN_WORD(x) if self.spelled else None for x in pieces]
+        others = iter(self.encode_pieces([" " + x for x, word in zip(pieces, found, strict=True) if word is None]))
+        tokenize, blank, spelled = self.tokenizer.model.tokenize, self.blank, self.spelled
+        ids = []
+        for word in found:
+            if word is None:
+                ids.append(next(others))
+            else:
+                letters, signs = word.groups()
+                own = array("I", [t.id for t in tokenize(blank + letters.translate(spelled))]).tobytes()
+                ids.append(own + self.signs(signs) if signs else own)
+        return ids
+
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -78,7 +119,7 @@ class Encoder:
                 pieces[piece] = older[piece]
             else:
                 new.append(piece)
-        pieces.update(zip(new, self.encode_pieces([" " + x for x in new]), strict=True))
+        pieces.update(zip(new, self.encode_new(new), strict=True))
         found = [self.encode_whole([text])[0] if x is None else next(firsts) + b"".join(map(pieces.__getitem__, x)) for text, x in zip(texts, cut, strict=True)]
         for piece in new:
             if len(piece) > LONGEST_REMEMBERED:
