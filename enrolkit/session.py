@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,9 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Folders of the stages that this process has stored, by the table that reads them.
+_stored: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "enrolkit") -> SparkSession:
     """Session for local runs; on a cluster, pass settings through spark-submit instead."""
@@ -56,4 +60,19 @@ def materialize(df: DataFrame, **options: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{work_root(spark)}/stage-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").options(**options).parquet(path)
-    return spark.read.parquet(path)
+    stage = spark.read.parquet(path)
+    _stored[stage] = path
+    return stage
+
+
+def discard(*stages: DataFrame) -> None:
+    """Remove the files of materialised stages once nothing will read them again.
+
+    Whatever was derived from a stage has to be stored before. Tables that `materialize` didn't return are left alone.
+    """
+    for stage in stages:
+        path = _stored.pop(stage, None)
+        if path is not None:
+            spark = stage.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

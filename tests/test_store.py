@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from enrolkit.session import discard, materialize
 from enrolkit.sources.store import new_folder, read_year, refresh_years, write_delimited, write_yearly, written_lines
 
 
@@ -50,3 +51,15 @@ def test_delimited_file_of_many_partitions_is_complete_and_in_order(spark):
     files = [f for f in os.listdir(local(path)) if f.endswith(".csv")]
     assert len(files) == 1
     assert open(os.path.join(local(path), files[0])).read().split() == ["k", *map(str, range(499, -1, -1))]
+
+
+def test_only_stored_stages_are_discarded(spark, tmp_path):
+    own = str(tmp_path / "own")
+    spark.range(3).write.parquet(own)
+    given, stage = spark.read.parquet(own), materialize(spark.range(5))
+    folder = stage.inputFiles()[0].rsplit("/", 1)[0].removeprefix("file://")
+    assert os.path.isdir(folder)
+    discard(stage, given)
+    discard(stage)
+    assert not os.path.exists(folder)
+    assert given.count() == 3
