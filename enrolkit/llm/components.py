@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrolkit.session import materialize
+from enrolkit.session import discard, materialize
 
 
 def connected(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -27,6 +27,8 @@ def connected(links: DataFrame, a: str, b: str) -> DataFrame:
         small = large.join(least, "node")
         hung = small.select(F.col("root").alias("node"), F.col("least").alias("root")).union(least.select("node", F.col("least").alias("root")))
         after = materialize(hung.where("node != root").distinct())
-        if after.count() == edges.count() and after.exceptAll(edges).isEmpty():
+        done = after.count() == edges.count() and after.exceptAll(edges).isEmpty()
+        discard(edges)
+        if done:
             return after
         edges = after

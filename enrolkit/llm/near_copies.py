@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from enrolkit.llm.batches import text_slices
 from enrolkit.llm.components import connected
 from enrolkit.llm.words import STEP, hash_words, mixed, words_of
-from enrolkit.session import materialize
+from enrolkit.session import discard, materialize
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -157,20 +157,21 @@ def confirm(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return pairs.join(a, "node").join(b, "leader").select("node", "leader", "a", "b").mapInArrow(align, "node long, leader long")
 
 
-def links(nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Confirmed links (node, leader) between distinct texts that share sketches.
+def links(nodes: DataFrame, texts: DataFrame, least: float) -> list[DataFrame]:
+    """Confirmed links (node, leader) between distinct texts that share sketches, as stored stages.
 
     All members of a bucket are compared with one leader, the member that shares most sketches with others, so the
     work is in proportion to the bucket. Members unlike the leader stay together only as far as they share further
     sketches: their bucket is divided by these and gets new leaders, until no bucket has two open members.
     """
-    spark = nodes.sparkSession
     keys = nodes.select("node", F.posexplode("keys").alias("number", "key")).withColumn("used", F.lit(1).cast("long") * F.expr("shiftleft(1L, number)"))
-    open_, found = keys.select("node", F.xxhash64("number", "key").alias("bucket"), "number", "used"), None
-    a = b = None
+    open_, found = keys.select("node", F.xxhash64("number", "key").alias("bucket"), "number", "used"), []
+    roots = a = b = None
+    read: list[DataFrame] = []  # stages that only the next buckets are made from
     while True:
         sizes = open_.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
         open_ = materialize(open_.join(sizes, "bucket"))
+        discard(*read)
         if open_.isEmpty():
             break
         weight = open_.groupBy("node").agg(F.sum("size").alias("weight"))
@@ -178,11 +179,12 @@ def links(nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
         leaders = ranked.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("node")).alias("node"))).alias("best"))
         pairs = materialize(open_.join(leaders.select("bucket", (-F.col("best.node")).alias("leader")), "bucket").where("node != leader"))
         confirmed = materialize(confirm(pairs.select("node", "leader").distinct(), texts, least))
-        found = confirmed if found is None else found.unionByName(confirmed)
+        found.append(confirmed)
+        discard(open_)
         # A bucket is settled when links, wherever they were found, connect all its members. Nearly all links are found
         # at first; finding components again for the few later ones would cost more than it settles.
-        if a is None:
-            roots = connected(found, "node", "leader")
+        if roots is None:
+            roots = connected(confirmed, "node", "leader")
             a, b = roots.select("node", F.col("root").alias("a")), roots.select(F.col("node").alias("leader"), F.col("root").alias("b"))
         apart = F.coalesce("a", "node") != F.coalesce("b", "leader")
         unsettled = pairs.join(a, "node", "left").join(b, "leader", "left").where(apart).select("bucket").distinct()
@@ -191,9 +193,11 @@ def links(nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
         steps = F.array(*[((F.col("number") + k) % SKETCHES).cast("int") for k in range(1, DIVISIONS + 1)])
         further = rest.select("node", "bucket", "used", F.explode(steps).alias("number")).where("used & shiftleft(1L, number) = 0")
         further = further.join(keys.select("node", "number", "key"), ["node", "number"])
-        open_ = further.select("node", F.col("bucket").bitwiseXOR(F.xxhash64("number", "key")).alias("bucket"), "number", F.expr("used | shiftleft(1L, number)").alias("used"))
-        open_ = open_.dropDuplicates(["node", "bucket"])
-    return found if found is not None else spark.createDataFrame([], "node long, leader long")
+        further = further.select("node", F.col("bucket").bitwiseXOR(F.xxhash64("number", "key")).alias("bucket"), "number", F.expr("used | shiftleft(1L, number)").alias("used"))
+        open_ = further.dropDuplicates(["node", "bucket"])
+        read = [pairs]
+    discard(open_, *([roots] if found else []))
+    return found
 
 
 def grouped(docs: DataFrame, key: str, text: str, least: float, carry: list[str]) -> DataFrame:
@@ -204,7 +208,10 @@ def grouped(docs: DataFrame, key: str, text: str, least: float, carry: list[str]
     keys = nodes.select("node", F.posexplode("keys").alias("number", "key"))
     shared = keys.join(keys.groupBy("number", "key").count().where("count > 1"), ["number", "key"], "left_semi").select("node").distinct()
     texts = materialize(scanned.select(F.col("row").alias("node"), "text").join(shared, "node", "left_semi"), compression="zstd")
-    roots = connected(links(nodes, texts, least), "node", "leader")
+    found = links(nodes, texts, least)
+    none = nodes.sparkSession.createDataFrame([], "node long, leader long")
+    roots = connected(reduce(DataFrame.unionByName, found, none), "node", "leader")
+    discard(texts, *found)
     rows = scanned.select("row", "doc", "copy", F.col("doc")[key].alias("id"))
     rows = rows.join(nodes.select("copy", "node"), "copy", "left").join(roots, "node", "left")
     rows = rows.withColumn("root", F.coalesce("root", "node", "row"))
