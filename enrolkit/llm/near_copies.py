@@ -30,8 +30,9 @@ SIMILARITY = 0.8
 # At similarity 0.8 two texts share one sketch of 4 shingles with probability 0.4, and none of 24 with about 4 in a million.
 SKETCHES = 24
 SKETCH_SIZE = 4
-# Further sketches by which a bucket is divided when its members don't all resemble its leader.
-DIVISIONS = 3
+# Characters of the members that a task holds in memory, and of those that it compares with them.
+BLOCK_CHARS = 16_000_000
+PART_CHARS = 64_000_000
 
 _seeds = np.random.default_rng(5)
 XORS = _seeds.integers(0, 2**63, (SKETCHES, 1), np.uint64)
@@ -157,47 +158,110 @@ def confirm(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return pairs.join(a, "node").join(b, "leader").select("node", "leader", "a", "b").mapInArrow(align, "node long, leader long")
 
 
+class OpenMembers:
+    """Members of a bucket that aren't in its largest component, indexed by their shingles.
+
+    Every other member is held against all of them at once. Members that have reached the largest component leave the
+    index: a link between two components is still found, as the members of the other one stay.
+    """
+
+    def __init__(self, main: int, least: float) -> None:
+        self.main, self.least = main, least
+        self.members: list[tuple[int, int, np.ndarray]] = []
+        self.joined: dict[int, int] = {}
+        self.seen, self.due = 0, 0
+
+    def component(self, root: int) -> int:
+        while root in self.joined:
+            root = self.joined[root]
+        return root
+
+    def index(self) -> None:
+        main = self.component(self.main)
+        self.members = [x for x in self.members if self.component(x[1]) != main]
+        self.sizes = np.array([len(codes) for *_, codes in self.members], np.int64)
+        codes = np.concatenate([labelled(codes) for *_, codes in self.members] or [np.zeros(0, np.uint64)])
+        order = np.argsort(codes)
+        self.codes, self.owners = codes[order], np.repeat(np.arange(len(self.members)), self.sizes)[order]
+
+    def links(self, node: int, root: int, text: str) -> Iterator[tuple[int, int]]:
+        """Links of a member to open members of other components, as far as they join components."""
+        if self.seen == self.due:
+            self.index()
+            self.due = max(16, 2 * self.due)
+        self.seen += 1
+        if not self.members:
+            return
+        codes = codes_of(text)
+        marks = labelled(codes)
+        first = np.searchsorted(self.codes, marks)
+        found = np.searchsorted(self.codes, marks, "right") - first
+        at = np.repeat(first - np.cumsum(found) + found, found) + np.arange(found.sum())
+        shared = np.bincount(self.owners[at], minlength=len(self.members))
+        total = self.sizes + len(codes)
+        for i in np.flatnonzero(total - 2 * shared <= total * (1 - self.least) / (1 + self.least) + 1e-9):
+            other, its_root, its_codes = self.members[i]
+            a, b = self.component(root), self.component(its_root)
+            if a != b and similar(codes, its_codes, self.least):
+                self.joined[a] = b
+                yield node, other
+
+
+def links_between(members: DataFrame, roots: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links that join the components `roots` inside the buckets of `members` (node, bucket).
+
+    Members outside a bucket's largest component are held against all its members, so no pair of two components is
+    left out. Large buckets are cut into blocks of open members and parts of all members; every block meets every part.
+    """
+    sized = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).join(texts.select("node", F.length("text").alias("chars")), "node")
+    components = sized.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.sum("chars").alias("chars"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
+    buckets = components.groupBy("bucket").agg(F.count("*").alias("components"), F.max(F.struct("n", "root", "chars")).alias("main"), F.sum("n").alias("size"), F.sum("chars").alias("all"), F.bit_xor("nodes").alias("nodes"))
+    # Many sketches put the same members together; one such bucket is enough.
+    buckets = buckets.where("components > 1").dropDuplicates(["size", "nodes"])
+    blocks, parts = F.ceil((F.col("all") - F.col("main.chars") + 1) / BLOCK_CHARS), F.ceil((F.col("all") + 1) / PART_CHARS)
+    buckets = buckets.select("bucket", F.col("main.root").alias("main"), blocks.alias("blocks"), parts.alias("parts"))
+    as_open = "transform(sequence(0, parts - 1), x -> struct(pmod(xxhash64(node), blocks) as block, x as part, false as against))"
+    as_any = "transform(sequence(0, blocks - 1), x -> struct(x as block, pmod(xxhash64(node), parts) as part, true as against))"
+    placed = sized.join(buckets, "bucket").select("bucket", "main", "node", "root", F.expr(f"explode(if(root = main, {as_any}, concat({as_open}, {as_any})))").alias("at"))
+    rows = placed.select("bucket", "main", "node", "root", "at.*").join(texts, "node").select("bucket", "block", "part", "against", "main", "node", "root", "text")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, open_ = None, None
+        for batch in text_slices(batches, "text"):
+            found = []
+            for *place, against, main, node, root, text in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+                if place != current:
+                    current, open_ = place, OpenMembers(main, least)
+                if against:
+                    found += open_.links(node, root, text)
+                else:
+                    open_.members.append((node, root, codes_of(text)))
+            yield pa.record_batch({"node": pa.array([a for a, _ in found], pa.int64()), "leader": pa.array([b for _, b in found], pa.int64())})
+
+    place = ["bucket", "block", "part"]
+    return rows.repartition(*place).sortWithinPartitions(*place, "against").mapInArrow(compare, "node long, leader long")
+
+
 def links(nodes: DataFrame, texts: DataFrame, least: float) -> list[DataFrame]:
     """Confirmed links (node, leader) between distinct texts that share sketches, as stored stages.
 
-    All members of a bucket are compared with one leader, the member that shares most sketches with others, so the
-    work is in proportion to the bucket. Members unlike the leader stay together only as far as they share further
-    sketches: their bucket is divided by these and gets new leaders, until no bucket has two open members.
+    First all members of a bucket are compared with one leader, the member that shares most sketches with others; this
+    joins most near copies, with work in proportion to the bucket. Members can resemble each other and not the leader,
+    so buckets that these links leave in several components are then searched for every link between those.
     """
-    keys = nodes.select("node", F.posexplode("keys").alias("number", "key")).withColumn("used", F.lit(1).cast("long") * F.expr("shiftleft(1L, number)"))
-    open_, found = keys.select("node", F.xxhash64("number", "key").alias("bucket"), "number", "used"), []
-    roots = a = b = None
-    read: list[DataFrame] = []  # stages that only the next buckets are made from
-    while True:
-        sizes = open_.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        open_ = materialize(open_.join(sizes, "bucket"))
-        discard(*read)
-        if open_.isEmpty():
-            break
-        weight = open_.groupBy("node").agg(F.sum("size").alias("weight"))
-        ranked = open_.select("bucket", "node").join(weight, "node")
-        leaders = ranked.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("node")).alias("node"))).alias("best"))
-        pairs = materialize(open_.join(leaders.select("bucket", (-F.col("best.node")).alias("leader")), "bucket").where("node != leader"))
-        confirmed = materialize(confirm(pairs.select("node", "leader").distinct(), texts, least))
-        found.append(confirmed)
-        discard(open_)
-        # A bucket is settled when links, wherever they were found, connect all its members. Nearly all links are found
-        # at first; finding components again for the few later ones would cost more than it settles.
-        if roots is None:
-            roots = connected(confirmed, "node", "leader")
-            a, b = roots.select("node", F.col("root").alias("a")), roots.select(F.col("node").alias("leader"), F.col("root").alias("b"))
-        apart = F.coalesce("a", "node") != F.coalesce("b", "leader")
-        unsettled = pairs.join(a, "node", "left").join(b, "leader", "left").where(apart).select("bucket").distinct()
-        rest = pairs.join(confirmed, ["node", "leader"], "left_anti").join(unsettled, "bucket", "left_semi").select("node", "bucket", "number", "used")
-        # Divide by the next sketches; the exclusive or names the set of sketches used, whichever came first.
-        steps = F.array(*[((F.col("number") + k) % SKETCHES).cast("int") for k in range(1, DIVISIONS + 1)])
-        further = rest.select("node", "bucket", "used", F.explode(steps).alias("number")).where("used & shiftleft(1L, number) = 0")
-        further = further.join(keys.select("node", "number", "key"), ["node", "number"])
-        further = further.select("node", F.col("bucket").bitwiseXOR(F.xxhash64("number", "key")).alias("bucket"), "number", F.expr("used | shiftleft(1L, number)").alias("used"))
-        open_ = further.dropDuplicates(["node", "bucket"])
-        read = [pairs]
-    discard(open_, *([roots] if found else []))
-    return found
+    keys = nodes.select("node", F.posexplode("keys").alias("number", "key")).select("node", F.xxhash64("number", "key").alias("bucket"))
+    sizes = keys.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = materialize(keys.join(sizes, "bucket"))
+    weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
+    ranked = members.select("bucket", "node").join(weight, "node")
+    leaders = ranked.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("node")).alias("node"))).alias("best"))
+    pairs = members.join(leaders.select("bucket", (-F.col("best.node")).alias("leader")), "bucket").where("node != leader")
+    confirmed = materialize(confirm(pairs.select("node", "leader").distinct(), texts, least))
+    roots = connected(confirmed, "node", "leader")
+    # The leader has met the only other member of a bucket of two.
+    further = materialize(links_between(members.where("size > 2").select("node", "bucket"), roots, texts, least))
+    discard(members, roots)
+    return [confirmed, further]
 
 
 def grouped(docs: DataFrame, key: str, text: str, least: float, carry: list[str]) -> DataFrame:

@@ -97,6 +97,28 @@ def test_near_copies_form_groups(spark, docs, empty):
     assert near_copies.near_duplicates(empty).count() == 0
 
 
+def test_no_link_is_lost_in_a_large_group(spark, monkeypatch):
+    """Made-up variants of one text, most of them just below or above the asked similarity to each other."""
+    pick = random.Random(8)
+    text, variants = [f"w{i}" for i in range(300)], []
+    for i in range(400):
+        words = list(text)
+        for at in pick.sample(range(300), pick.randrange(3, 6)):
+            words[at] = f"v{i}x{at}"
+        variants.append(" ".join(words))
+    codes, root = [near_copies.codes_of(x) for x in variants], list(range(400))
+    for i in range(400):
+        for j in range(i):
+            if root[i] != root[j] and near_copies.similar(codes[i], codes[j], near_copies.SIMILARITY):
+                low, high = sorted((root[i], root[j]))
+                root = [low if x == high else x for x in root]
+    docs = spark.createDataFrame(list(enumerate(variants)), "doc_id long, text string")
+    assert {r.doc_id: r.group_id for r in near_copies.near_duplicates(docs).collect()} == dict(enumerate(root))
+    monkeypatch.setattr(near_copies, "BLOCK_CHARS", 50_000)
+    monkeypatch.setattr(near_copies, "PART_CHARS", 200_000)
+    assert {r.doc_id: r.group_id for r in near_copies.near_duplicates(docs).collect()} == dict(enumerate(root))
+
+
 def test_alignment_counts_edits():
     pick = random.Random(5)
     for _ in range(300):
