@@ -2,8 +2,8 @@
 
 Boilerplate (menus, notices, templates) shows as the same line in many documents of a host. Lines are normalised and
 hashed, distinct documents are counted per host and line, lines above the limit are removed, and a document that
-loses most of its words is rejected. Exact copies of a text count as one document, so copying a document doesn't
-turn its lines into boilerplate.
+loses most of its words is rejected. Copies and near copies of a text count as one document, so copying a document
+doesn't turn its lines into boilerplate, even if every copy is changed a little.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrolkit.llm.batches import text_slices
-from enrolkit.session import materialize
+from enrolkit.llm.near_copies import near_duplicates
+from enrolkit.session import discard, materialize
 
 BLANKS = " \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
@@ -28,6 +29,8 @@ MAX_REPEATED_PCT = 20
 MAX_DOCS_PER_LINE = 100
 # A document is depleted when less than this share of its words is left.
 MIN_LEFT_PCT = 50
+# Documents that would lose this share of their words are searched for near copies of each other.
+SUSPECT_PCT = 25
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -102,13 +105,31 @@ def scan(docs: DataFrame, host: str, text: str, carry: list[str]) -> DataFrame:
     return materialize(rows.mapInArrow(read, f"row long, host string, doc {kind}, copy long, {statistics}, lines array<struct<line: long, words: long>>"), compression="zstd")
 
 
-def judge(scanned: DataFrame, max_docs: int, min_left_pct: int) -> DataFrame:
-    """Add `base_failed`, `removed` (hashes of the lines to remove, null for none) and `kept` to scanned rows."""
-    lines = scanned.select("row", "host", "copy", F.inline("lines"))
+def documents_per_line(lines: DataFrame) -> DataFrame:
+    """Distinct documents `n` with each line of a host."""
     # The distinct step combines inside each task, so a line that is everywhere never meets in one.
-    common = lines.select("host", "line", "copy").distinct().groupBy("host", "line").count().where(F.col("count") > max_docs)
-    common = common.select(F.col("host").alias("at"), F.col("line").alias("common"))
-    hits = lines.join(common, F.col("host").eqNullSafe(F.col("at")) & (F.col("line") == F.col("common")), "left_semi")
+    return lines.select("host", "line", "copy").distinct().groupBy(F.col("host").alias("at"), F.col("line").alias("common")).agg(F.count("*").alias("n"))
+
+
+def common_lines(scanned: DataFrame, text: str, max_docs: int) -> DataFrame:
+    """The lines (row, host, line, words) that are boilerplate, near copies counted as one document."""
+    here = F.col("host").eqNullSafe(F.col("at")) & (F.col("line") == F.col("common"))
+    lines = scanned.select("row", "host", "copy", "n_words", F.inline("lines"))
+    hits = materialize(lines.join(documents_per_line(lines).where(F.col("n") > max_docs), here, "left_semi"))
+    suspects = hits.groupBy("row").agg(F.sum("words").alias("lost"), F.first("n_words").alias("n_words")).where(100 * F.col("lost") >= SUSPECT_PCT * F.col("n_words"))
+    texts = materialize(scanned.select("row", F.col("doc")[text].alias("text")).join(suspects, "row", "left_semi"), compression="zstd")
+    if texts.isEmpty():
+        return hits
+    groups = materialize(near_duplicates(texts, "row").select("row", F.xxhash64("group_id").alias("group")))
+    discard(texts)
+    # Counts only fall, so no line becomes common whose documents weren't searched.
+    counted = documents_per_line(hits.join(groups, "row", "left").withColumn("copy", F.coalesce("group", "copy")))
+    return hits.join(counted.where(F.col("n") > max_docs), here, "left_semi")
+
+
+def judge(scanned: DataFrame, text: str, max_docs: int, min_left_pct: int) -> DataFrame:
+    """Add `base_failed`, `removed` (hashes of the lines to remove, null for none) and `kept` to scanned rows."""
+    hits = common_lines(scanned, text, max_docs)
     lost = hits.groupBy("row").agg(F.collect_list("line").alias("removed"), F.sum("words").alias("lost"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PCT * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
@@ -122,14 +143,14 @@ def quality(docs: DataFrame, key: str = "doc_id", host: str = "source", text: st
     A null text counts as empty and fails for its word count; rows with a null host form a host of their own;
     repeated rows are judged one by one.
     """
-    found = judge(scan(docs, host, text, [key]), max_docs, min_left_pct)
+    found = judge(scan(docs, host, text, [key, text]), text, max_docs, min_left_pct)
     removed = F.coalesce(F.size("removed"), F.lit(0)).cast("long")
     return found.select(F.col("doc")[key].alias(key), *STATISTICS, "base_failed", "kept", F.when(removed > 0, removed).otherwise(0).alias("n_lines_removed"))
 
 
 def clean(docs: DataFrame, host: str = "source", text: str = "text", max_docs: int = MAX_DOCS_PER_LINE, min_left_pct: int = MIN_LEFT_PCT) -> DataFrame:
     """The documents that are kept, with all their columns, their boilerplate lines removed from the text."""
-    found = judge(scan(docs, host, text, docs.columns), max_docs, min_left_pct).where("kept").select("doc", "removed")
+    found = judge(scan(docs, host, text, docs.columns), text, max_docs, min_left_pct).where("kept").select("doc", "removed")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

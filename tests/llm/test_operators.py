@@ -88,6 +88,16 @@ def test_lines_common_to_a_host_go_and_depleted_documents_too(spark, empty):
     assert line_rules.clean(empty).count() == line_rules.quality(empty).count() == 0
 
 
+def test_near_copies_are_not_boilerplate(spark):
+    """200 made-up near copies of a text of several lines survive; a notice in them and in all other documents goes."""
+    lines, notice = [" ".join(f"w{i}x{j}" for j in range(30)) for i in range(8)], "all rights reserved by the owner of this page"
+    copies = [[x.replace(f"w{k}x{i % 30}", f"v{i}") if k == i % 8 else x for k, x in enumerate(lines)] for i in range(200)]
+    others = [[" ".join(f"o{i}x{j}" for j in range(30))] for i in range(150)]
+    docs = spark.createDataFrame([(i, "\n".join([*x, notice]), "h") for i, x in enumerate(copies + others)], "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in line_rules.clean(docs).collect()} == {i: "\n".join(x) for i, x in enumerate(copies + others)}
+    assert all(r.kept and r.n_lines_removed == 1 for r in line_rules.quality(docs).collect())
+
+
 def test_near_copies_form_groups(spark, docs, empty):
     found = {r.doc_id: r.group_id for r in near_copies.near_duplicates(docs).collect()}
     assert found[100] == found[101] == found[102] == 100
