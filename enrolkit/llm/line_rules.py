@@ -1,8 +1,8 @@
 """Document quality rules: word statistics, and lines that recur across the documents of one host.
 
 Boilerplate (menus, notices, templates) shows as the same line in many documents of a host. Lines are normalised and
-hashed, distinct documents are counted per host and line, lines above the limit are removed, and a document that
-loses most of its words is rejected. Copies and near copies of a text count as one document, so copying a document
+hashed, distinct documents are counted per host and line, lines in too large a share of the host's documents are
+removed, and a document that loses most of its words is rejected. Copies and near copies of a text count as one document, so copying a document
 doesn't turn its lines into boilerplate, even if every copy is changed a little.
 """
 
@@ -25,8 +25,9 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PCT = 20
-# A line in more distinct documents of one host is boilerplate.
-MAX_DOCS_PER_LINE = 100
+# A line is boilerplate in more than this share of a host's distinct documents, if these are more than MAX_DOCS_PER_LINE.
+MAX_DOCS_PCT = 5
+MAX_DOCS_PER_LINE = 10
 # A document is depleted when less than this share of its words is left.
 MIN_LEFT_PCT = 50
 # Documents that would lose this share of their words are searched for near copies of each other.
@@ -115,7 +116,9 @@ def common_lines(scanned: DataFrame, text: str, max_docs: int) -> DataFrame:
     """The lines (row, host, line, words) that are boilerplate, near copies counted as one document."""
     here = F.col("host").eqNullSafe(F.col("at")) & (F.col("line") == F.col("common"))
     lines = scanned.select("row", "host", "copy", "n_words", F.inline("lines"))
-    hits = materialize(lines.join(documents_per_line(lines).where(F.col("n") > max_docs), here, "left_semi"))
+    hosts = scanned.select("host", "copy").distinct().groupBy(F.col("host").alias("of")).agg(F.greatest(F.lit(max_docs), F.count("*") * MAX_DOCS_PCT / 100).alias("most"))
+    common = documents_per_line(lines).where(F.col("n") > max_docs).join(hosts, F.col("at").eqNullSafe(F.col("of"))).where("n > most")
+    hits = materialize(lines.join(common.select("at", "common", "most"), here).drop("at", "common"))
     suspects = hits.groupBy("row").agg(F.sum("words").alias("lost"), F.first("n_words").alias("n_words")).where(100 * F.col("lost") >= SUSPECT_PCT * F.col("n_words"))
     texts = materialize(scanned.select("row", F.col("doc")[text].alias("text")).join(suspects, "row", "left_semi"), compression="zstd")
     if texts.isEmpty():
@@ -124,7 +127,7 @@ def common_lines(scanned: DataFrame, text: str, max_docs: int) -> DataFrame:
     discard(texts)
     # Counts only fall, so no line becomes common whose documents weren't searched.
     counted = documents_per_line(hits.join(groups, "row", "left").withColumn("copy", F.coalesce("group", "copy")))
-    return hits.join(counted.where(F.col("n") > max_docs), here, "left_semi")
+    return hits.join(counted, here).where("n > most")
 
 
 def judge(scanned: DataFrame, text: str, max_docs: int, min_left_pct: int) -> DataFrame:

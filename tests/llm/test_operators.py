@@ -88,6 +88,14 @@ def test_lines_common_to_a_host_go_and_depleted_documents_too(spark, empty):
     assert line_rules.clean(empty).count() == line_rules.quality(empty).count() == 0
 
 
+def test_common_lines_are_judged_by_their_share_of_the_host(spark):
+    """A made-up notice in a tenth of a small host's documents goes; a short line in a fiftieth of a large one's stays."""
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(20)), *x) for i, x in enumerate([("small", 10, "a notice")] * 400 + [("large", 50, "yes.")] * 6000)]
+    docs = spark.createDataFrame([(i, f"{text}\n{line}" if i % every == 0 else text, host) for i, text, host, every, line in rows], "doc_id long, text string, source string")
+    removed = {r.doc_id for r in line_rules.quality(docs).collect() if r.n_lines_removed}
+    assert removed == set(range(0, 400, 10))
+
+
 def test_near_copies_are_not_boilerplate(spark):
     """200 made-up near copies of a text of several lines survive; a notice in them and in all other documents goes."""
     lines, notice = [" ".join(f"w{i}x{j}" for j in range(30)) for i in range(8)], "all rights reserved by the owner of this page"
