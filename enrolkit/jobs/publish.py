@@ -138,8 +138,9 @@ def cube_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def open_data_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """The published restricted roll-up `odod`."""
-    return summaries.odod(Pipeline(spark, root).od)
+    """The roll-ups `od`, `odod` and `od2p`, stacked with a `table` label."""
+    p = Pipeline(spark, root)
+    return summaries.open_data_tables(p.od, p.cube)
 
 
 def export_size_check(spark: SparkSession, root: str) -> DataFrame:

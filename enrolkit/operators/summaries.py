@@ -97,6 +97,12 @@ def od2p(cube: DataFrame) -> DataFrame:
     return rows.groupBy(*OD2_VARS).agg(*[F.sum(m).cast("long").alias(m) for m in OD_VARS_NUM_INIT])
 
 
+def open_data_tables(od: DataFrame, cube: DataFrame) -> DataFrame:
+    """`od`, `odod` and `od2p`, stacked with a `table` label; columns that a table lacks are NULL."""
+    tables = [t.withColumn("table", F.lit(name)) for name, t in (("od", od), ("odod", odod(od)), ("od2p", od2p(cube)))]
+    return tables[0].unionByName(tables[1], allowMissingColumns=True).unionByName(tables[2], allowMissingColumns=True)
+
+
 def export_size_check(odod_table: DataFrame) -> DataFrame:
     """Rows of the restricted roll-up per year plus a total row (year NULL); warn above the limit."""
     per_year = odod_table.groupBy(F.col("rentree").cast("long").alias("rentree")).agg(F.count(F.lit(1)).alias("n_rows"))

@@ -1,8 +1,13 @@
 """Published summaries on made-up cube rows."""
 
+from types import SimpleNamespace
+
+from pyspark.sql import functions as F
+
+from enrolkit.jobs import publish
 from enrolkit.operators import summaries
 from enrolkit.operators.cube import SCOPE_FLAG
-from enrolkit.schema import OD_VARS_NUM_INIT, RENAME_MAPS, XTAB_TEACHER
+from enrolkit.schema import OD_VARS_NUM, OD_VARS_NUM_INIT, RENAME_MAPS, XTAB_TEACHER
 
 
 def cube_rows(spark, columns, rows):
@@ -36,3 +41,11 @@ def test_size_warning_names_years_and_total(spark, monkeypatch):
     monkeypatch.setattr(summaries, "ODOD_ROW_LIMIT", 2)
     warning = summaries.size_warning(summaries.export_size_check(table))
     assert "2020: 2" in warning and "total: 3" in warning
+
+
+def test_all_open_data_tables_are_returned(spark, monkeypatch):
+    cube = cube_rows(spark, ["etablissement_id_paysage", SCOPE_FLAG, "id_paysage_iut"], [("I1", "O", "T1", 3), ("I1", "O", "T2", 4), ("I2", "N", None, 5)])
+    cube = cube.withColumns({m: F.lit(1) for m in OD_VARS_NUM if m not in cube.columns})
+    monkeypatch.setattr(publish, "Pipeline", lambda *_: SimpleNamespace(cube=cube, od=summaries.od_rollup(cube)))
+    found = [(r["table"], r["eff_ss_cpge"], r[published("eff_ss_cpge")]) for r in publish.open_data_rollup(spark, "").collect()]
+    assert sorted(found, key=str) == [("od", 5, None), ("od", 7, None), ("od2p", 3, None), ("od2p", 4, None), ("od2p", 5, None), ("odod", None, 7)]
