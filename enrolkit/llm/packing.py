@@ -5,6 +5,9 @@ of the window is, plus or minus what it was served too little or too much before
 token. As the shares stay the same until a queue runs dry, what a queue has been served up to any window follows from a
 formula, and every document finds its places by itself: no task waits for another, and deficits carry over between
 windows and partitions alike. Inside a window a queue's tokens stand together, so documents are cut seldom.
+
+The largest sources and those with a target share have queues of their own. All others share one, in which whole
+documents are ordered by how far they are into their source, so that every stretch holds these sources in proportion.
 """
 
 from __future__ import annotations
@@ -23,8 +26,13 @@ from enrolkit.session import materialize
 
 SEQUENCE = 1024
 WINDOW = 64 * SEQUENCE
-# The largest sources have queues of their own, all others share one.
+# So many of the largest sources have queues of their own, besides those with a target share.
 MAX_QUEUES = 256
+# The queue of all other sources, and its tokens that are put in order together.
+OTHERS = ()
+CELL = 1 << 20
+# A source, or OTHERS.
+Queue = str | None | tuple[()]
 
 
 @dataclass(frozen=True)
@@ -60,10 +68,10 @@ class Turn:
             at += length
 
 
-def turns(sizes: dict[str | None, int], shares: dict[str | None, float] | None, window: int) -> dict[str | None, list[Turn]]:
+def turns(sizes: dict[Queue, int], shares: dict[str | None, float] | None, window: int) -> dict[Queue, list[Turn]]:
     """Divide queues into turns: shares hold until a queue is empty, then the others share its part."""
     left, done, place = {q: n for q, n in sizes.items() if n}, dict.fromkeys(sizes, 0), 0
-    found: dict[str | None, list[Turn]] = {q: [] for q in sizes}
+    found: dict[Queue, list[Turn]] = {q: [] for q in sizes}
     while left:
         weights = {q: (shares or sizes).get(q, 0) for q in left}
         if not any(weights.values()):
@@ -103,6 +111,18 @@ def tokenise(docs: DataFrame, tokenizer: str, end: int, key: str, source: str, t
     return materialize(rows.mapInArrow(encode, f"part int, key {kind}, source string, start long, n long, ids binary"), compression="zstd")
 
 
+def mixed(docs: DataFrame, cells: int) -> DataFrame:
+    """Give documents of many sources their places `first` in one queue that holds the sources in proportion throughout."""
+    # Each source has its own phase, or all sources of a single document would stand at the same point.
+    phase = F.pmod(F.xxhash64("source"), F.lit(1_000_003)) / 1_000_003
+    docs = docs.withColumn("way", (F.col("first") + phase * F.col("n")) / F.col("whole"))
+    docs = docs.withColumn("cell", F.least(F.floor(F.col("way") * cells), F.lit(cells - 1)))
+    sizes = docs.groupBy("cell").agg(F.sum("n").alias("m"))
+    ahead = sizes.select("cell", (F.sum("m").over(Window.orderBy("cell")) - F.col("m")).alias("ahead"))
+    inside = F.sum("n").over(Window.partitionBy("cell").orderBy("way", "source", "first")) - F.col("n")
+    return docs.withColumn("inside", inside).join(ahead, "cell").withColumn("first", F.col("inside") + F.col("ahead")).drop("way", "cell", "inside", "ahead")
+
+
 def pack(
     docs: DataFrame, tokenizer: str, end: int = 0, shares: dict[str | None, float] | None = None, key: str = "doc_id", source: str = "source", text: str = "text", sequence: int = SEQUENCE, window: int = WINDOW
 ) -> DataFrame:
@@ -115,23 +135,24 @@ def pack(
     """
     tokens = tokenise(docs, tokenizer, end, key, source, text)
     parts = materialize(tokens.groupBy("part", "source").agg(F.sum("n").alias("n")))
-    largest = parts.groupBy("source").agg(F.sum("n").alias("n")).where("source is not null").orderBy(F.desc("n"), "source").limit(MAX_QUEUES).collect()
-    names = [r.source for r in largest]
-    queued = parts.withColumn("queue", F.when(F.col("source").isin(names), F.col("source")) if names else F.lit(None).cast("string"))
-    by_part = queued.groupBy("queue", "part").agg(F.sum("n").alias("m"))
-    sizes = {r.queue: r.m for r in by_part.groupBy("queue").agg(F.sum("m").alias("m")).collect()}
-    plan = turns({q: sizes[q] for q in sorted(sizes, key=lambda q: (q is None, q))}, shares, window)
-    before = F.sum("m").over(Window.partitionBy("queue").orderBy("part")) - F.col("m")
-    inside = F.sum("n").over(Window.partitionBy("queue", "part").orderBy("source")) - F.col("n")
-    offsets = queued.withColumn("inside", inside).alias("a").join(by_part.withColumn("before", before).alias("b"), F.expr("a.part = b.part and a.queue <=> b.queue"))
-    offsets = offsets.select(F.col("a.part").alias("at"), F.col("a.source").alias("of"), F.col("a.queue").alias("queue"), (F.col("inside") + F.col("before")).alias("base"))
-    placed = tokens.join(offsets, F.expr("part = at and source <=> of")).select("key", "queue", (F.col("start") + F.col("base")).alias("first"), "n", "ids")
+    by_source = parts.groupBy("source").agg(F.sum("n").alias("n"))
+    asked = F.col("source").isin([q for q in shares or {} if q is not None]) | (F.col("source").isNull() & F.lit(None in (shares or {})))
+    largest = by_source.where("source is not null").orderBy(F.desc("n"), "source").limit(MAX_QUEUES)
+    sizes = {r.source: r.n for r in [*largest.collect(), *by_source.where(asked).collect()]}
+    others = (by_source.agg(F.sum("n")).first()[0] or 0) - sum(sizes.values())
+    plan = turns({q: sizes[q] for q in sorted(sizes, key=lambda q: (q is None, q))} | {OTHERS: others}, shares, window)
+    own = F.when(F.col("source").isNull(), F.lit(None in sizes)).otherwise(F.col("source").isin([q for q in sizes if q is not None]))
+    by_part = Window.partitionBy("source")
+    offsets = parts.select(F.col("part").alias("at"), F.col("source").alias("of"), (F.sum("n").over(by_part.orderBy("part")) - F.col("n")).alias("base"), F.sum("n").over(by_part).alias("whole"), own.alias("own"))
+    placed = tokens.join(offsets, F.expr("part = at and source <=> of")).select("key", "source", "own", "whole", (F.col("start") + F.col("base")).alias("first"), "n", "ids")
+    if others:
+        placed = placed.where("own").unionByName(mixed(placed.where("not own"), others // CELL + 1))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "ids"):
             at, rows = [], []
-            for row, (queue, first, n, ids) in enumerate(zip(*(batch[c].to_pylist() for c in ("queue", "first", "n", "ids")), strict=True)):
-                for turn in plan[queue]:
+            for row, (source, own, first, n, ids) in enumerate(zip(*(batch[c].to_pylist() for c in ("source", "own", "first", "n", "ids")), strict=True)):
+                for turn in plan[source if own else OTHERS]:
                     for token, length, to in turn.runs(first, first + n, window) if turn.start < first + n and turn.end > first else ():
                         while length:
                             most = min(length, sequence - to % sequence)

@@ -204,6 +204,28 @@ def test_packing_places_every_token_once(docs, rows, empty):
     assert packing.pack(empty, path).count() == 0
 
 
+def test_small_sources_keep_their_proportions(spark, monkeypatch):
+    """Made-up documents of one large and eleven small sources, one of them null, with a single large queue."""
+    monkeypatch.setattr(packing, "MAX_QUEUES", 1)
+    monkeypatch.setattr(packing, "CELL", 1000)
+    names = ["big"] * 400 + [None if s == 10 else f"s{s}" for s in range(11) for _ in range(40)]
+    docs = spark.createDataFrame([(i, "one two three four five six seven eight nine", s) for i, s in enumerate(names)], "doc_id long, text string, source string").coalesce(1)
+
+    def served(shares, windows):
+        pieces = packing.pack(docs, tokenizer("byte_bpe_50k.json"), shares=shares, sequence=64, window=256).collect()
+        places = [p.sequence_id * 64 + p.offset + k for p in pieces for k in range(p.length)]
+        assert sorted(places) == list(range(len(places)))
+        early = Counter()
+        for p in pieces:
+            early[names[p.doc_id]] += p.length * (p.sequence_id < 4 * windows)
+        return early, len(places) / len(names)
+
+    early, size = served(None, 16)
+    assert all(abs(early[s] / size - 40 * 16 * 256 / size / len(names)) < 3 for s in set(names) - {"big"})
+    early, _ = served({"s7": 1.0, "big": 1.0}, 1)
+    assert abs(early["s7"] - early["big"]) <= 2 and not early["s1"]
+
+
 def test_windows_hold_the_target_proportions():
     sizes = {"a": 70_000, "b": 29_000, "c": 999, "d": 1}
     plan, served = packing.turns(sizes, None, 1000), {}
