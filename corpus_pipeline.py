@@ -23,9 +23,16 @@ def with_length(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no known language; give those without a language label the predicted one."""
-    found = language.label(docs, language.learn_profiles(docs.where(~held_out())))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(
+    """Drop documents in no known language; give those without a language label the predicted one.
+
+    A text that shares no n-gram with any language is in none of them. Where no language can be learned, all documents
+    with letters stay as they are.
+    """
+    profiles = materialize(language.learn_profiles(docs.where(~held_out())))
+    if profiles.isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.label(docs, profiles)
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") > 0)).select(
         *[F.coalesce(F.col("doc.lang"), F.col("lang_pred")).alias(c) if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns]
     )
 

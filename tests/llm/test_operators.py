@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from enrolkit.llm import archives, backoff, encoding, id_files, language, line_rules, near_copies, packing, passages, search, suffixes
 from enrolkit.llm.files import new_folder
 
@@ -66,6 +67,14 @@ def test_languages_are_told_apart(docs, empty):
     assert language.identify(empty, language.learn_profiles(docs)).count() == 0
 
 
+def test_only_documents_in_no_known_language_go(spark):
+    rows = [(i, "plain words of a text", "en") for i in range(9)] + [(10, "some plain words", None), (11, "привет мир", None), (12, "12 ?!", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == dict.fromkeys([*range(9), 10], "en")
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, unlabelled, "").collect()} == {*range(9), 10, 11}
+
+
 def test_repeated_words_are_those_of_repeated_windows():
     pick = random.Random(3)
     for _ in range(300):
