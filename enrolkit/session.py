@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,17 +51,18 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def materialize(df: DataFrame, **options: str) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Cut the lineage of a derived table: write it once as Parquet in the shared work folder and read it back.
 
     The plan is computed once; a lost executor later costs a re-read, not a
-    recomputation of the chain; and readers get column pruning. `options` go to
-    the Parquet writer, such as `compression`.
+    recomputation of the chain; and readers get column pruning. Readers of one
+    value of a `partition_by` column skip the files of all others. `options` go
+    to the Parquet writer, such as `compression`.
     """
     spark = df.sparkSession
     path = f"{work_root(spark)}/stage-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").options(**options).parquet(path)
-    stage = spark.read.parquet(path)
+    df.write.mode("errorifexists").options(**options).partitionBy(*partition_by).parquet(path)
+    stage = spark.read.schema(df.schema).parquet(path)
     _stored[stage] = path
     return stage
 
