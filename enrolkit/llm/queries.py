@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrolkit.llm import archives, backoff, encoding, id_files, language, line_rules, near_copies, packing, passages, search
+from enrolkit.llm import archives, backoff, common_lines, encoding, filter_audit, id_files, infilling, language, line_rules, near_copies, packing, passages, search
 from enrolkit.llm.files import new_folder
 
 
@@ -78,3 +78,21 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The ten best documents for every fiftieth document, whose whole text is the query."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     return search.top_k(docs, docs.where(F.col("doc_id") % 50 == 0))
+
+
+def filter_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """What five document filters remove in every order, by language, and their fair shares."""
+    return filter_audit.audit(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet"))
+
+
+def common_lines_dropped(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that ten or more documents have."""
+    found = common_lines.drop_common_lines(spark.read.parquet(f"{root}/documents.parquet"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def infilling_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and restored from that."""
+    found = infilling.fill_in_middle(spark.read.parquet(f"{root}/documents.parquet"))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(infilling.restored(), 256).alias("restored_sha256")]
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
