@@ -97,3 +97,18 @@ class Pipeline(Inputs):
         from enrolkit.session import materialize
 
         return materialize(od_rollup(self.cube))
+
+    @cached_property
+    def od2p(self) -> DataFrame:
+        from enrolkit.operators.summaries import od2p
+        from enrolkit.session import materialize
+
+        return materialize(od2p(self.cube))
+
+
+class Publication(Pipeline):
+    """The same stages, with the later editions of sheets in `publication_sheets`, from cleaning to publishing."""
+
+    @cached_property
+    def ref(self) -> RefData:
+        return RefData.load(self.spark, self.root).with_editions(self.table("publication_sheets"))

@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrolkit.jobs.context import Pipeline
-from enrolkit.operators import summaries
-from enrolkit.operators.common import lookup
+from enrolkit.jobs.context import Pipeline, Publication
+from enrolkit.operators import release, series, summaries
+from enrolkit.operators.common import as_bounded, lookup
 from enrolkit.operators.cube import SCOPE_FLAG, base_cube as cube_of, cube_geography as geography_of
 from enrolkit.operators.layout import ordered_positions
 from enrolkit.plans import clean, publish
 from enrolkit.plans.ingest import frequencies
+from enrolkit.session import materialize
 from enrolkit.sources import store
+from enrolkit.sources.sheets import correction_ingest
 
 
 def ingest_enrolments(spark: SparkSession, root: str) -> DataFrame:
@@ -128,19 +130,19 @@ def base_cube(spark: SparkSession, root: str) -> DataFrame:
 
 def cube_geography(spark: SparkSession, root: str) -> DataFrame:
     """The cube with scope flag and seat and site geography."""
-    p = Pipeline(spark, root)
+    p = Publication(spark, root)
     return geography_of(cube_of(p.cleaned), p.lk)
 
 
 def cube_labels(spark: SparkSession, root: str) -> DataFrame:
     """The labelled cube."""
-    return Pipeline(spark, root).cube
+    return Publication(spark, root).cube
 
 
 def open_data_rollup(spark: SparkSession, root: str) -> DataFrame:
     """The roll-ups `od`, `odod` and `od2p`, stacked with a `table` label."""
-    p = Pipeline(spark, root)
-    return summaries.open_data_tables(p.od, p.cube)
+    p = Publication(spark, root)
+    return summaries.open_data_tables(p.od, p.od2p)
 
 
 def export_size_check(spark: SparkSession, root: str) -> DataFrame:
@@ -154,38 +156,80 @@ def export_size_check(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_rollup(spark: SparkSession, root: str) -> DataFrame:
     """The fine dashboard table `tableau2`."""
-    p = Pipeline(spark, root)
+    p = Publication(spark, root)
     return summaries.dashboard_tables(p.cube, p.lk)[0]
 
 
+def dashboard_coarse(spark: SparkSession, root: str) -> DataFrame:
+    """The coarse dashboard table `tableau`, without technology-institute option and track."""
+    p = Publication(spark, root)
+    return summaries.dashboard_tables(p.cube, p.lk)[1]
+
+
 def institution_directory(spark: SparkSession, root: str) -> DataFrame:
     """The directory `uo` of in-scope institutions, most frequent first."""
-    p = Pipeline(spark, root)
+    p = Publication(spark, root)
     return summaries.institution_directory(p.cube, p.lk)
 
 
 def institution_summary(spark: SparkSession, root: str) -> DataFrame:
     """`synth`: per year and institution, totals and main-headcount cross-tabs."""
-    return summaries.institution_summary(Pipeline(spark, root).od, "effectif")
+    return summaries.institution_summary(Publication(spark, root).od, "effectif")
 
 
 def teacher_school_summary(spark: SparkSession, root: str) -> DataFrame:
     """`synthinspe`: totals per teacher school and institution, school-wide cross-tabs."""
-    return summaries.teacher_school_summary(Pipeline(spark, root).od)
+    return summaries.teacher_school_summary(Publication(spark, root).od)
 
 
 def structure_summary(spark: SparkSession, root: str) -> DataFrame:
     """`synthpaysage`: institutions and their sub-structures, stacked."""
-    return summaries.structure_summary(summaries.od2p(Pipeline(spark, root).cube))
+    return summaries.structure_summary(Publication(spark, root).od2p)
 
 
 def diploma_summary(spark: SparkSession, root: str) -> DataFrame:
     """`diplomes`: totals and sex split by diploma keys for in-scope institutions."""
-    p = Pipeline(spark, root)
+    p = Publication(spark, root)
     return summaries.diploma_summary(p.cube, p.lk)
 
 
+def diploma_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Main headcount by diploma, type, level and training level: the diploma summary's control totals."""
+    p = Publication(spark, root)
+    return summaries.diploma_totals(p.cleaned, p.lk)
+
+
+def institution_evolution(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly headcount of every present-day institution and its change on the year before."""
+    p = Publication(spark, root)
+    return series.institution_evolution(p.cleaned, p.lk)
+
+
+def study_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly flows from the department of the school-leaving diploma to that of study, with shares at both ends."""
+    return series.study_flows(Pipeline(spark, root).cleaned)
+
+
+def unlabelled_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Codes of the cleaned enrolments that the label sheets for publishing lack."""
+    p = Publication(spark, root)
+    return release.unlabelled_codes(p.cleaned, as_bounded(materialize(correction_ingest(p.table("publication_sheets")))))
+
+
 def publish_open_data(spark: SparkSession, root: str) -> DataFrame:
     """Write the ten published tables and return their row counts."""
-    p = Pipeline(spark, root)
-    return publish.publish(spark, p.cube, p.lk, store.new_folder(spark, "opendata"))
+    p = Publication(spark, root)
+    tables = publish.published_tables(p.cube, p.od, p.od2p, p.lk)
+    return publish.manifest(spark, publish.write_tables(tables, store.new_folder(spark, "opendata")))
+
+
+def release_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Write the published tables and hold their main headcounts, year by year, against the enrolments they cover."""
+    p = Publication(spark, root)
+    # the years of a release: a few dozen values
+    years = sorted(r[0] for r in p.cube.select("rentree").distinct().collect())
+    tables = publish.published_tables(p.cube, p.od, p.od2p, p.lk)
+    measured = publish.write_tables(tables, store.new_folder(spark, "release"), years)
+    for name, rollup in (("od", p.od), ("od2p", p.od2p)):
+        measured[name] = rollup.agg(F.count("*").alias("n_rows"), *release.headcounts_by_year(rollup, years)).first().asDict()
+    return release.reconcile(release.covered_headcounts(p.cleaned, p.lk), release.published_headcounts(spark, measured, years))

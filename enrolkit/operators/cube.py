@@ -39,11 +39,10 @@ def cube_key_columns() -> dict[str, Column]:
     }
 
 
-def base_cube(cleaned: DataFrame, first_year: int = CUBE_FIRST_YEAR) -> DataFrame:
-    """Cleaned enrolments summed by the 35 publication keys into 11 measures.
+def published_rows(cleaned: DataFrame, first_year: int = CUBE_FIRST_YEAR) -> DataFrame:
+    """Cleaned enrolments of the published years, with the publication keys under their published names.
 
-    The year filter comes first so it reaches the scan; each country-group
-    measure is the headcount without preparatory-class doubles of its members.
+    The year filter comes first so it reaches the scan.
     """
     rows = cleaned.where(F.col("rentree") >= first_year)
     keys = cube_key_columns()
@@ -55,7 +54,16 @@ def base_cube(cleaned: DataFrame, first_year: int = CUBE_FIRST_YEAR) -> DataFram
         }
     ).withColumn("sexe", keys["sexe_out"])
     # the published `niveau` is the level group: the declared level gives way
-    rows = rows.drop(*[c for c in CUBE_RENAMES.values() if c in rows.columns]).withColumnsRenamed(CUBE_RENAMES)
+    return rows.drop(*[c for c in CUBE_RENAMES.values() if c in rows.columns]).withColumnsRenamed(CUBE_RENAMES)
+
+
+def base_cube(cleaned: DataFrame, first_year: int = CUBE_FIRST_YEAR) -> DataFrame:
+    """Cleaned enrolments summed by the 35 publication keys into 11 measures.
+
+    Each country-group measure is the headcount without preparatory-class
+    doubles of its members.
+    """
+    rows = published_rows(cleaned, first_year)
     sums = [F.sum(F.col(m)).cast("long").alias(m) for m in OD_VARS_NUM_INIT]
     groups = [
         F.sum(F.when(F.col(g) == 1, F.col("eff_ss_cpge")).otherwise(F.lit(0))).cast("long").alias(g) for g in GROUP_MEASURES

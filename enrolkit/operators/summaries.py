@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from enrolkit.functions.codes import title_case
 from enrolkit.operators.common import crosstab_cells, lookup, neq_null_true
-from enrolkit.operators.cube import SCOPE_FLAG, blanks_to_null, with_columns_present
+from enrolkit.operators.cube import SCOPE_FLAG, blanks_to_null, published_rows, with_columns_present
 from enrolkit.operators.layout import publish_layout
 from enrolkit.operators.lookups import Lookups
 from enrolkit.schema import (
@@ -97,9 +97,9 @@ def od2p(cube: DataFrame) -> DataFrame:
     return rows.groupBy(*OD2_VARS).agg(*[F.sum(m).cast("long").alias(m) for m in OD_VARS_NUM_INIT])
 
 
-def open_data_tables(od: DataFrame, cube: DataFrame) -> DataFrame:
+def open_data_tables(od: DataFrame, od2: DataFrame) -> DataFrame:
     """`od`, `odod` and `od2p`, stacked with a `table` label; columns that a table lacks are NULL."""
-    tables = [t.withColumn("table", F.lit(name)) for name, t in (("od", od), ("odod", odod(od)), ("od2p", od2p(cube)))]
+    tables = [t.withColumn("table", F.lit(name)) for name, t in (("od", od), ("odod", odod(od)), ("od2p", od2))]
     return tables[0].unionByName(tables[1], allowMissingColumns=True).unionByName(tables[2], allowMissingColumns=True)
 
 
@@ -132,6 +132,7 @@ def dashboard_rows(cube: DataFrame, lk: Lookups) -> DataFrame:
     """In-scope cube rows after 2017 with the dashboard's place, sex code and late/early code."""
     rows = cube.where((F.col("rentree") > DASHBOARD_AFTER_YEAR) & in_scope())
     rows = with_columns_present(rows, [*TABLEAU_VARS_SHORT, "implantation_id_uucr", "implantation_code_commune"])
+    rows = blanks_to_null(rows, [*TABLEAU_VARS_SHORT, "implantation_id_uucr", "implantation_code_commune"])
     rows = rows.withColumns(
         {
             "localisation": F.when(
@@ -317,25 +318,44 @@ UNLISTED_TYPE = "09"
 MASKED_LEVEL = "XX"
 
 
-def diploma_summary(od_complete: DataFrame, lk: Lookups, fresq: bool = False) -> DataFrame:
-    """Five totals plus men and women by the diploma keys, with diploma titles and type label.
-
-    Doctoral families and diploma types missing from TYP_DIPL get level 'XX';
-    the latter are published as type '09'.  `fresq=False` keeps in-scope
-    institutions (`diplomes`); `fresq=True` every row with an institution id.
-    """
-    rows = with_columns_present(blanks_to_null(od_complete, OD_VARS_ODOD), OD_VARS_DIPLOM)
+def mask_diplomas(rows: DataFrame, lk: Lookups) -> DataFrame:
+    """Level 'XX' for doctoral families and for types missing from TYP_DIPL; the latter become type '09'."""
     types = lk.sheet("TYP_DIPL", ["typ_dipl"])
     listed = types.derive(types.df.select("typ_dipl").distinct().withColumn("_listed", F.lit(True)))
     rows = lookup(rows, listed, [(F.col("typ_dipl"), "typ_dipl")], {"_listed": "_listed"})
     unlisted = F.col("_listed").isNull()
     doctoral = F.coalesce(F.col("lmddontbis").isin(*DOCTORAL_FAMILIES), F.lit(False))
-    rows = rows.withColumns(
+    return rows.withColumns(
         {
             "niveau": F.when(doctoral | unlisted, F.lit(MASKED_LEVEL)).otherwise(F.col("niveau")),
             "typ_dipl": F.when(unlisted, F.lit(UNLISTED_TYPE)).otherwise(F.col("typ_dipl")),
         }
     ).drop("_listed")
+
+
+TOTAL_DIMENSIONS = ("diplom", "typ_dipl", "niveau", "degetu")
+
+
+def diploma_totals(cleaned: DataFrame, lk: Lookups) -> DataFrame:
+    """Main headcount by diploma, type, level and training level: (dimension, value, effectif).
+
+    These check the diploma summary: each dimension adds up to the same total, that of all institutions. Types and
+    levels are masked as there.
+    """
+    rows = mask_diplomas(blanks_to_null(published_rows(cleaned), TOTAL_DIMENSIONS), lk)
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in TOTAL_DIMENSIONS])
+    return rows.select(F.inline(pairs), "effectif").groupBy("dimension", "value").agg(F.sum("effectif").cast("long").alias("effectif"))
+
+
+def diploma_summary(od_complete: DataFrame, lk: Lookups, fresq: bool = False) -> DataFrame:
+    """Five totals plus men and women by the diploma keys, with diploma titles and type label.
+
+    Doctoral families and diploma types missing from TYP_DIPL get level 'XX';
+    the latter are published as type '09'.  `fresq=False` keeps in-scope
+    institutions (`diplomes`); `fresq=True` every row with an institution id.
+    """
+    rows = with_columns_present(blanks_to_null(od_complete, OD_VARS_ODOD), OD_VARS_DIPLOM)
+    rows = mask_diplomas(rows, lk)
     keys = [k for k in OD_VARS_DIPLOM if k != "sexe"]
     sums = [F.sum(m).cast("long").alias(m) for m in DIPLOMA_MEASURES]
     sexes = [

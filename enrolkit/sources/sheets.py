@@ -33,6 +33,12 @@ def correction_ingest(sheets: DataFrame) -> DataFrame:
     return out.groupBy("sheet", "seq", "column").agg(F.min_by("value", "cpos").alias("value"), F.min("cpos").alias("cpos"))
 
 
+def newer_editions(cells: DataFrame, newer: DataFrame) -> DataFrame:
+    """Cleaned cells in which every sheet of `newer` takes the place of the whole sheet of the same name."""
+    replaced = newer.select("sheet").distinct()
+    return cells.join(replaced, "sheet", "left_anti").unionByName(newer)
+
+
 def sheet_records(cells: DataFrame) -> DataFrame:
     """Cleaned cells regrouped into one map per sheet row: `(sheet, seq, row)`."""
     return cells.groupBy("sheet", "seq").agg(F.map_from_entries(F.collect_list(F.struct("column", "value"))).alias("row"))

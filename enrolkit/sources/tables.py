@@ -8,7 +8,7 @@ broadcast safely.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from enrolkit.operators.common import Bounded
 from enrolkit.sources.codelists import codelist_complete_long, codelist_long, codelist_records
-from enrolkit.sources.sheets import correction_ingest, sheet_records
+from enrolkit.sources.sheets import correction_ingest, newer_editions, sheet_records
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -84,6 +84,12 @@ class RefData:
             parents=Bounded(parents, bound["parents"]),
         )
 
+    def with_editions(self, sheets: DataFrame) -> RefData:
+        """The same inputs with later editions of some sheets, each replacing the sheet of its name."""
+        newer = correction_ingest(sheets).persist(StorageLevel.MEMORY_AND_DISK)
+        cells = newer_editions(self.cells.df, newer).persist(StorageLevel.MEMORY_AND_DISK)
+        return replace(self, cells=Bounded(cells, self.cells.max_rows + newer.count()), sheet_rows=None)
+
     def release(self) -> None:
         for b in (self.codes, self.cells, self.patches):
             b.df.unpersist()

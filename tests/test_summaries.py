@@ -46,6 +46,6 @@ def test_size_warning_names_years_and_total(spark, monkeypatch):
 def test_all_open_data_tables_are_returned(spark, monkeypatch):
     cube = cube_rows(spark, ["etablissement_id_paysage", SCOPE_FLAG, "id_paysage_iut"], [("I1", "O", "T1", 3), ("I1", "O", "T2", 4), ("I2", "N", None, 5)])
     cube = cube.withColumns({m: F.lit(1) for m in OD_VARS_NUM if m not in cube.columns})
-    monkeypatch.setattr(publish, "Pipeline", lambda *_: SimpleNamespace(cube=cube, od=summaries.od_rollup(cube)))
+    monkeypatch.setattr(publish, "Publication", lambda *_: SimpleNamespace(od=summaries.od_rollup(cube), od2p=summaries.od2p(cube)))
     found = [(r["table"], r["eff_ss_cpge"], r[published("eff_ss_cpge")]) for r in publish.open_data_rollup(spark, "").collect()]
     assert sorted(found, key=str) == [("od", 5, None), ("od", 7, None), ("od2p", 3, None), ("od2p", 4, None), ("od2p", 5, None), ("odod", None, 7)]
