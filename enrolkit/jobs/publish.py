@@ -96,8 +96,13 @@ def clean_enrolments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def row_count_guard(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts before and after each cleaning rule; raises if any rule changed the count."""
+    """Row counts before and after each cleaning rule; raises if any rule changed the count.
+
+    Repeated lookup keys would do that; they are looked for first, so a faulty sheet fails before the long run.
+    """
     p = Pipeline(spark, root)
+    attached = clean.attach_teacher_school(clean.attach_institution(p.ingested, p.dimension), p.teacher_schools)
+    clean.check_lookup_keys(attached, p.lk)
     out, observed = clean.guarded_clean(p.ingested, p.lk, p.dimension, p.teacher_schools)
     out.write.format("noop").mode("overwrite").save()
     rows = clean.step_counts(observed)

@@ -8,7 +8,10 @@ adaptive execution can split when a key is hot.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,6 +60,29 @@ def last_wins(table: DataFrame, keys: Sequence[str], order: str = "seq") -> Data
     return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in others])
 
 
+class Lookup(NamedTuple):
+    """A lookup as it was made: both sides, and the names of their key columns."""
+
+    left: DataFrame
+    right: Bounded
+    left_keys: list[str]
+    right_keys: list[str]
+
+
+_made: ContextVar[list[Lookup] | None] = ContextVar("lookups", default=None)
+
+
+@contextmanager
+def recorded_lookups() -> Iterator[list[Lookup]]:
+    """The lookups made within the block, for checks of their tables."""
+    made: list[Lookup] = []
+    token = _made.set(made)
+    try:
+        yield made
+    finally:
+        _made.reset(token)
+
+
 def lookup(
     df: DataFrame,
     table: Bounded,
@@ -74,8 +100,11 @@ def lookup(
         *[F.col(k).alias(f"{tag}_k{i}") for i, (_, k) in enumerate(on)],
         *[F.col(src).alias(f"{tag}_v_{out}") for out, src in take.items()],
     )
-    right = table.derive(right).for_join()
     left = df.withColumns({f"{tag}_l{i}": expr for i, (expr, _) in enumerate(on)})
+    made = _made.get()
+    if made is not None:
+        made.append(Lookup(left, table.derive(right), [f"{tag}_l{i}" for i in range(len(on))], [f"{tag}_k{i}" for i in range(len(on))]))
+    right = table.derive(right).for_join()
     conds = []
     for i in range(len(on)):
         lc, rc = left[f"{tag}_l{i}"], right[f"{tag}_k{i}"]

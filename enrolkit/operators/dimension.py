@@ -309,8 +309,8 @@ def drop_double_reports(dim: DataFrame) -> DataFrame:
 
 # -- dimension build ---------------------------------------------------------------------------
 def build_institution_dimension(frequency: DataFrame, lk: Lookups) -> DataFrame:
-    """Repaired yearly institution dimension from the institution frequency table."""
-    dim = frequency.select(*INSTITUTION_KEYS).distinct()
+    """Repaired yearly institution dimension from the institution frequency table, with each row's enrolments (`count_rows`)."""
+    dim = frequency.groupBy(*INSTITUTION_KEYS).agg(F.sum("count_rows").alias("count_rows"))
     dim = identifier_fix(dim, lk)
     dim = patch_cascade(dim, lk)
     dim = dim.withColumn("etabli_valide", uai_valid(F.col("etabli")))
