@@ -7,6 +7,8 @@ types and presence vary by extract.  Conformance maps them onto the declared
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,17 +97,18 @@ def _raw_columns(raw: DataFrame) -> dict[str, str]:
     return out
 
 
-def schema_conform(raw: DataFrame) -> DataFrame:
+def schema_conform(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Force every extract onto the 53 declared variables, with declared types and missing codes.
 
     Rows of ignored members (suffix 99) are dropped; equal rows stay separate.
     Strings are normalised (cut at '.0', stripped, nan/none blanked) and '' is
     treated as missing; integers keep whole numbers only.  NULL then takes the
     variable's missing code, and a variable absent from the input gets it too.
+    Columns in `keep` stay as they are.
     """
     names = _raw_columns(raw)
     types = {f.name: f.dataType for f in raw.schema.fields}
-    exprs = [member_year(F.col("member")).alias("rentree"), member_source(F.col("member")).alias("source")]
+    exprs = [*keep, member_year(F.col("member")).alias("rentree"), member_source(F.col("member")).alias("source")]
     for v in VARIABLES:
         src = names.get(v.name)
         if v.kind == "long":
