@@ -127,11 +127,12 @@ def codes_of(text: str) -> np.ndarray:
     return shingles(hash_words(words_of(text)))
 
 
-def scan(docs: DataFrame, key: str, text: str, carry: list[str]) -> DataFrame:
-    """One stored row per document: row number, `carry` as struct `doc`, text, hash of its words, sketch keys."""
+def scan(docs: DataFrame, text: str) -> DataFrame:
+    """One stored row per document: row number, all columns as struct `doc`, hash of its words, sketch keys."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        with_text = (x.append_column("text", x["doc"].field(text)) for x in batches)
+        for batch in text_slices(with_text, "text"):
             texts = [words_of(x) for x in batch["text"].to_pylist()]
             hashed = hash_words([w for x in texts for w in x])
             ends = np.cumsum([len(x) for x in texts])
@@ -139,10 +140,10 @@ def scan(docs: DataFrame, key: str, text: str, carry: list[str]) -> DataFrame:
             for words, end in zip(texts, ends, strict=True):
                 copies.append(hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest() if words else None)
                 keys.append(sketch(shingles(hashed[end - len(words) : end])) if words else None)
-            yield pa.record_batch({"row": batch["row"], "doc": batch["doc"], "text": batch["text"], "copy": pa.array(copies, pa.binary()), "keys": pa.array(keys, pa.list_(pa.int64()))})
+            yield pa.record_batch({"row": batch["row"], "doc": batch["doc"], "copy": pa.array(copies, pa.binary()), "keys": pa.array(keys, pa.list_(pa.int64()))})
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in carry]).alias("doc"), F.col(text).alias("text"))
-    return materialize(rows.mapInArrow(read, f"row long, doc {rows.schema['doc'].dataType.simpleString()}, text string, copy binary, keys array<long>"), compression="zstd")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    return materialize(rows.mapInArrow(read, f"row long, doc {rows.schema['doc'].dataType.simpleString()}, copy binary, keys array<long>"), compression="zstd")
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -264,23 +265,22 @@ def links(nodes: DataFrame, texts: DataFrame, least: float) -> list[DataFrame]:
     return [confirmed, further]
 
 
-def grouped(docs: DataFrame, key: str, text: str, least: float, carry: list[str]) -> DataFrame:
-    """Scanned rows with `group_id` and `first`, which marks one row of each group."""
-    scanned = scan(docs, key, text, carry)
+def grouped(scanned: DataFrame, key: str, text: str, least: float) -> DataFrame:
+    """For each scanned row, without its text: (row, id, group_id, first); `first` marks one row of each group."""
     nodes = materialize(scanned.where("copy is not null").groupBy("copy").agg(F.min("row").alias("node"), F.any_value("keys").alias("keys")))
     # Only texts that share a sketch with another text are read again.
     keys = nodes.select("node", F.posexplode("keys").alias("number", "key"))
     shared = keys.join(keys.groupBy("number", "key").count().where("count > 1"), ["number", "key"], "left_semi").select("node").distinct()
-    texts = materialize(scanned.select(F.col("row").alias("node"), "text").join(shared, "node", "left_semi"), compression="zstd")
+    texts = materialize(scanned.select(F.col("row").alias("node"), F.col("doc")[text].alias("text")).join(shared, "node", "left_semi"), compression="zstd")
     found = links(nodes, texts, least)
     none = nodes.sparkSession.createDataFrame([], "node long, leader long")
     roots = connected(reduce(DataFrame.unionByName, found, none), "node", "leader")
     discard(texts, *found)
-    rows = scanned.select("row", "doc", "copy", F.col("doc")[key].alias("id"))
+    rows = scanned.select("row", "copy", F.col("doc")[key].alias("id"))
     rows = rows.join(nodes.select("copy", "node"), "copy", "left").join(roots, "node", "left")
     rows = rows.withColumn("root", F.coalesce("root", "node", "row"))
     firsts = rows.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row")).alias("head"))
-    return rows.join(firsts, "root").select("doc", F.col("head.id").alias("group_id"), (F.col("row") == F.col("head.row")).alias("first"))
+    return rows.join(firsts, "root").select("row", "id", F.col("head.id").alias("group_id"), (F.col("row") == F.col("head.row")).alias("first"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
@@ -289,10 +289,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     Texts with equal words are copies. A null text or one without words resembles nothing and is a group of its own;
     repeated rows fall into one group; a null key comes last when the first of a group is chosen.
     """
-    return grouped(docs, key, text, least, [key]).select(F.col("doc")[key].alias(key), "group_id", F.col("first").alias("is_first"))
+    found = grouped(scan(docs.select(key, text), text), key, text, least)
+    return found.select(F.col("id").alias(key), "group_id", F.col("first").alias("is_first"))
 
 
 def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
     """The first document of each group, with all columns."""
-    kept = grouped(docs, key, text, least, docs.columns).where("first")
-    return kept.select(*[F.col("doc")[c].alias(c) for c in docs.columns])
+    scanned = scan(docs, text)
+    # which rows stay is settled without their texts; these move once, at the end
+    kept = materialize(grouped(scanned, key, text, least).where("first").select("row"))
+    return scanned.join(kept, "row", "left_semi").select(*[F.col("doc")[c].alias(c) for c in docs.columns])
