@@ -16,6 +16,7 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -31,21 +32,32 @@ READ_BYTES = 4_000_000
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def record(page: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def record_id(page: int | None, row: int) -> str:
+    """Name of the record of a page; rows differ even if their pages don't."""
+    return f"<urn:page:{'' if page is None else page}:{row}>"
+
+
+def page_of(name: str) -> int | None:
+    number = name.split(":")[2]
+    return int(number) if number else None
+
+
+def record(page: int | None, row: int, url: str | None, payload: bytes, refers_to: dict[str, int] | None, date: str) -> bytes:
     """A WARC record of a page; a revisit keeps the response's header but not its payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{'' if page is None else page}>",
+        "WARC-Record-ID": record_id(page, row),
+        "WARC-Date": date,
         "WARC-Target-URI": quote(url or "about:blank", safe=":/?#[]@!$&'()*+,;=%"),
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": str(len(block)),
     }
     if refers_to is not None:
-        headers |= {"WARC-Refers-To": f"<urn:page:{refers_to}>", "WARC-Profile": SAME_PAYLOAD}
+        headers |= {"WARC-Refers-To": record_id(refers_to["key"], refers_to["row"]), "WARC-Profile": SAME_PAYLOAD}
     return b"WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
@@ -114,12 +126,16 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
 
     Of pages with equal payloads of at least `least` bytes the one with the largest key is the response, the others
     revisit it. A null page counts as empty; a page with a null key is always a response, and so are repeated rows of
-    the response. Only packages in the list count: an attempt of a task that is repeated leaves one that isn't.
+    the response. Rows are numbered to tell their records apart, so `pages` has to be a table that gives the same rows
+    when it is read again. Records carry the time of this call. Only packages in the list count: an attempt of a task
+    that is repeated leaves one that isn't.
     """
-    rows = pages.select(F.col(key).cast("long").alias("key"), F.col(url).alias("url"), F.coalesce(F.col(html).cast("binary"), F.lit(b"")).alias("html"))
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    rows = pages.select(F.col(key).cast("long").alias("key"), F.monotonically_increasing_id().alias("row"), F.col(url).alias("url"), F.coalesce(F.col(html).cast("binary"), F.lit(b"")).alias("html"))
     rows = rows.withColumn("digest", F.unhex(F.sha1("html")))
-    holders = rows.where(F.length("html") >= least).groupBy("digest").agg(F.max("key").alias("holder"), F.count("*").alias("n")).where("n > 1")
-    rows = rows.join(holders.select("digest", "holder"), "digest", "left").select("key", "url", "html", F.when(F.col("key") != F.col("holder"), F.col("holder")).alias("refers_to"))
+    holders = rows.where(F.length("html") >= least).groupBy("digest").agg(F.max(F.when(F.col("key").isNotNull(), F.struct("key", "row"))).alias("holder"), F.count("*").alias("n")).where("n > 1")
+    rows = rows.join(holders.select("digest", "holder"), "digest", "left")
+    rows = rows.select("key", "row", "url", "html", F.when(F.col("key") != F.col("holder.key"), F.col("holder")).alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder)
@@ -128,9 +144,9 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
         with store.open_output_stream(f"{path}/{name}") as file, zipfile.ZipFile(file, "w") as package:
             with package.open(RECORDS, "w", force_zip64=True) as member:
                 for batch in text_slices(batches, "html"):
-                    for page, url, payload, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                    for page, row, url, payload, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                         packer = zlib.compressobj(3, zlib.DEFLATED, 31)
-                        data = packer.compress(record(page, url, payload, refers_to)) + packer.flush()
+                        data = packer.compress(record(page, row, url, payload, refers_to, date)) + packer.flush()
                         member.write(data)
                         index.append(json.dumps({"page": page, "offset": at, "length": len(data)}))
                         at += len(data)
@@ -147,10 +163,6 @@ def read_archives(packages: DataFrame, key: str = "page_id") -> DataFrame:
     Length and digest are those of the full payload, also for a revisit, whose own payload is null.
     """
 
-    def page_of(name: str) -> int | None:
-        number = name.removeprefix("<urn:page:").removesuffix(">")
-        return int(number) if number else None
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.binary()]
         names = [key, "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "payload"]

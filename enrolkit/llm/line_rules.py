@@ -2,8 +2,8 @@
 
 Boilerplate (menus, notices, templates) shows as the same line in many documents of a host. Lines are normalised and
 hashed, distinct documents are counted per host and line, lines in too large a share of the host's documents are
-removed, and a document that loses most of its words is rejected. Copies and near copies of a text count as one document, so copying a document
-doesn't turn its lines into boilerplate, even if every copy is changed a little.
+removed, and a document that loses most of its words is rejected. Copies and near copies of a text count as one
+document, so copying a document doesn't turn its lines into boilerplate, even if every copy is changed a little.
 """
 
 from __future__ import annotations
@@ -30,8 +30,6 @@ MAX_DOCS_PCT = 5
 MAX_DOCS_PER_LINE = 10
 # A document is depleted when less than this share of its words is left.
 MIN_LEFT_PCT = 50
-# Documents that would lose this share of their words are searched for near copies of each other.
-SUSPECT_PCT = 25
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -113,19 +111,30 @@ def documents_per_line(lines: DataFrame) -> DataFrame:
 
 
 def common_lines(scanned: DataFrame, text: str, max_docs: int) -> DataFrame:
-    """The lines (row, host, line, words) that are boilerplate, near copies counted as one document."""
+    """The lines (row, host, line, words) that are boilerplate, near copies counted as one document.
+
+    Near copies are looked for among all documents with a common line. They count as one in the size of their host too,
+    so a line may turn out as common only once they are known; then the documents with that line are searched as well.
+    """
+    lines = scanned.select("row", "host", "copy", F.inline("lines"))
     here = F.col("host").eqNullSafe(F.col("at")) & (F.col("line") == F.col("common"))
-    lines = scanned.select("row", "host", "copy", "n_words", F.inline("lines"))
-    hosts = scanned.select("host", "copy").distinct().groupBy(F.col("host").alias("of")).agg(F.greatest(F.lit(max_docs), F.count("*") * MAX_DOCS_PCT / 100).alias("most"))
-    common = documents_per_line(lines).where(F.col("n") > max_docs).join(hosts, F.col("at").eqNullSafe(F.col("of"))).where("n > most")
-    hits = materialize(lines.join(common.select("at", "common", "most"), here).drop("at", "common"))
-    suspects = hits.groupBy("row").agg(F.sum("words").alias("lost"), F.first("n_words").alias("n_words")).where(100 * F.col("lost") >= SUSPECT_PCT * F.col("n_words"))
-    texts = materialize(scanned.select("row", F.col("doc")[text].alias("text")).join(suspects, "row", "left_semi"), compression="zstd")
-    if texts.isEmpty():
-        return hits
-    groups = materialize(near_duplicates(texts, "row").select("row", F.xxhash64("group_id").alias("group")))
-    discard(texts)
-    # Counts only fall, so no line becomes common whose documents weren't searched.
+    # Counts only fall once near copies are known, so no other line can be common.
+    frequent = materialize(documents_per_line(lines).where(F.col("n") > max_docs))
+    groups = scanned.sparkSession.createDataFrame([], "row long, group long")
+    searched = 0
+    while True:
+        known = scanned.select("row", "host", "copy").join(groups, "row", "left").select("host", F.coalesce("group", "copy").alias("copy"))
+        hosts = known.distinct().groupBy(F.col("host").alias("of")).agg(F.greatest(F.lit(max_docs), F.count("*") * MAX_DOCS_PCT / 100).alias("most"))
+        common = frequent.join(hosts, F.col("at").eqNullSafe(F.col("of"))).where("n > most")
+        hits = materialize(lines.join(common.select("at", "common", "most"), here).drop("at", "common"))
+        rows = hits.select("row").distinct()
+        found = rows.count()
+        if found == searched:
+            break
+        texts = materialize(scanned.select("row", F.col("doc")[text].alias("text")).join(rows, "row", "left_semi"), compression="zstd")
+        groups = materialize(near_duplicates(texts, "row").select("row", F.xxhash64("group_id").alias("group")))
+        discard(texts, hits)
+        searched = found
     counted = documents_per_line(hits.join(groups, "row", "left").withColumn("copy", F.coalesce("group", "copy")))
     return hits.join(counted, here).where("n > most")
 

@@ -6,6 +6,7 @@ import io
 import math
 import os
 import random
+import re
 import zipfile
 import zlib
 from collections import Counter
@@ -115,6 +116,34 @@ def test_near_copies_are_not_boilerplate(spark):
     assert all(r.kept and r.n_lines_removed == 1 for r in line_rules.quality(docs).collect())
 
 
+def test_near_copies_that_share_few_lines_count_as_one(spark):
+    """100 made-up near copies have only two of ten lines in common word for word; they keep both."""
+    lines = [" ".join(f"w{i}x{j}" for j in range(100)) for i in range(10)]
+    copies = [[x if k < 2 else x.replace(f"w{k}x50", f"v{i}") for k, x in enumerate(lines)] for i in range(100)]
+    others = [[" ".join(f"o{i}x{j}" for j in range(30))] for i in range(60)]
+    docs = spark.createDataFrame([(i, "\n".join(x), "h") for i, x in enumerate(copies + others)], "doc_id long, text string, source string")
+    assert all(r.kept and r.n_lines_removed == 0 for r in line_rules.quality(docs).collect())
+
+
+def test_near_copies_count_once_in_the_size_of_their_host(spark):
+    """A made-up notice in all 60 ordinary documents goes, though 1,500 near copies of another text are in the host."""
+    lines, notice = [" ".join(f"w{i}x{j}e" for j in range(20)) for i in range(8)], "all rights reserved by the owner of this page"
+    copies = [[x.replace(f"w{k}x{i % 20}e", f"v{i}") if k == i % 8 else x for k, x in enumerate(lines)] for i in range(1500)]
+    others = [[" ".join(f"o{i}x{j}" for j in range(30)), notice] for i in range(60)]
+    docs = spark.createDataFrame([(i, "\n".join(x), "h") for i, x in enumerate(copies + others)], "doc_id long, text string, source string")
+    assert {r.doc_id for r in line_rules.quality(docs).collect() if r.n_lines_removed} == set(range(1500, 1560))
+
+
+def test_document_statistics_match_their_definition(docs, rows):
+    want = {}
+    for i, text, *_ in rows:
+        text = text or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        want[i] = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
+    assert {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines) for r in line_rules.quality(docs).collect()} == want
+
+
 def test_near_copies_form_groups(spark, docs, empty):
     found = {r.doc_id: r.group_id for r in near_copies.near_duplicates(docs).collect()}
     assert found[100] == found[101] == found[102] == 100
@@ -279,6 +308,19 @@ def test_archives_return_pages_and_revisits(spark):
         1: ("revisit", 2, 4), 2: ("response", None, 4), 3: ("revisit", 4, 0), 4: ("response", None, 0), 5: ("response", None, 18000), None: ("response", None, 4)
     }
     assert found[5].payload.decode() == "é" * 9000 and found[1].payload_digest == found[2].payload_digest
+    # repeated rows, and columns named like those used inside
+    twice = pages.union(pages).withColumns({c: F.lit("clash") for c in ("key", "row", "digest", "holder", "refers_to")})
+    packages = archives.write_archives(twice, new_folder(spark, "archives-test"))
+    kinds = Counter((r.page_id, r.record_type, r.refers_to) for r in archives.read_archives(packages).collect())
+    assert kinds == {(k, r.record_type, r.refers_to): 2 for k, r in found.items()}
+    headers = []
+    for r in packages.collect():
+        with open(r.path.removeprefix("file://"), "rb") as file:
+            headers += [archives.parse(x)[0] for x in archives.records(pa.PythonFile(file))]
+    names = {h["WARC-Record-ID"]: h["WARC-Type"] for h in headers}
+    assert len(names) == len(headers) == 12
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", h["WARC-Date"]) for h in headers)
+    assert {names[h["WARC-Refers-To"]] for h in headers if "WARC-Refers-To" in h} == {"response"}
     assert archives.read_archives(archives.write_archives(pages.limit(0), new_folder(spark, "archives-test"))).count() == 0
 
 
