@@ -125,8 +125,10 @@ def common_lines(scanned: DataFrame, text: str, max_docs: int) -> DataFrame:
     while True:
         known = scanned.select("row", "host", "copy").join(groups, "row", "left").select("host", F.coalesce("group", "copy").alias("copy"))
         hosts = known.distinct().groupBy(F.col("host").alias("of")).agg(F.greatest(F.lit(max_docs), F.count("*") * MAX_DOCS_PCT / 100).alias("most"))
-        common = frequent.join(hosts, F.col("at").eqNullSafe(F.col("of"))).where("n > most")
-        hits = materialize(lines.join(common.select("at", "common", "most"), here).drop("at", "common"))
+        # Stored first, so that Spark knows its size: as long as it is small, lines stay where they are.
+        common = materialize(frequent.join(hosts, F.col("at").eqNullSafe(F.col("of"))).where("n > most").select("at", "common", "most"))
+        hits = materialize(lines.join(common, here).drop("at", "common"))
+        discard(common)
         rows = hits.select("row").distinct()
         found = rows.count()
         if found == searched:

@@ -33,6 +33,8 @@ SKETCH_SIZE = 4
 # Characters of the members that a task holds in memory, and of those that it compares with them.
 BLOCK_CHARS = 16_000_000
 PART_CHARS = 64_000_000
+# Shingles shared with open members that are looked at together; bounds the memory that one long text takes.
+MATCHES = 1_000_000
 
 _seeds = np.random.default_rng(5)
 XORS = _seeds.integers(0, 2**63, (SKETCHES, 1), np.uint64)
@@ -197,8 +199,11 @@ class OpenMembers:
         marks = labelled(codes)
         first = np.searchsorted(self.codes, marks)
         found = np.searchsorted(self.codes, marks, "right") - first
-        at = np.repeat(first - np.cumsum(found) + found, found) + np.arange(found.sum())
-        shared = np.bincount(self.owners[at], minlength=len(self.members))
+        shared = np.zeros(len(self.members), np.int64)
+        for part in np.array_split(np.arange(len(marks)), found.sum() // MATCHES + 1):
+            n = found[part]
+            at = np.repeat(first[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            shared += np.bincount(self.owners[at], minlength=len(self.members))
         total = self.sizes + len(codes)
         for i in np.flatnonzero(total - 2 * shared <= total * (1 - self.least) / (1 + self.least) + 1e-9):
             other, its_root, its_codes = self.members[i]
