@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from enrolkit.jobs.context import Inputs
 from enrolkit.operators import dimension as dim
 from enrolkit.operators import exclusions
+from enrolkit.operators import patch_usage as usage
 
 FIX_COLUMNS = ["rentree", "source", "etabli_ori_uai", "compos_ori_uai", "etabli", "compos", "rattach"]
 
@@ -185,3 +186,9 @@ def patch_upsert(spark: SparkSession, root: str) -> DataFrame:
         F.first("compos").alias("rattach"), F.min("rentree").alias("first_year"), F.max("rentree").alias("last_year")
     )
     return dim.patch_upsert(dim.parent_patch_rows(inp.lk), own, empty.select("rentree", "compos"))
+
+
+def patch_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Every hand-kept correction with the number of enrolments that it sets, to find those no longer needed."""
+    inp = Inputs(spark, root)
+    return usage.patch_usage(inp.ingested, inp.lk)
