@@ -8,6 +8,8 @@ from array import array
 from functools import cache, lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Pieces of text whose ids a worker remembers; twice as many for a time.
 REMEMBERED = 400_000
@@ -15,6 +17,7 @@ LONGEST_REMEMBERED = 60
 # New pieces that the tokenizer gets at a time.
 TOGETHER = 1000
 SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
+STRAY_BLANK = re.compile(r" (?:(?<!\S )|(?!\S))").search
 # A word of Latin letters, and signs that may follow it; an apostrophe could belong to a contraction.
 LETTERS = "".join(c for c in map(chr, range(ord("A"), ord("ÿ") + 1)) if c.isalpha() and c not in "ªµº")
 PLAIN_WORD = re.compile(rf"([{LETTERS}]+)([!-&(-/:-@\[-`{{-~][!-/:-@\[-`{{-~]*)?").fullmatch
@@ -95,35 +98,57 @@ class Encoder:
             found += [data[a:b] for a, b in zip([0, *[x + 4 for x in ends]], [*ends, len(data)], strict=True)]
         return found
 
-    def cut(self, text: str) -> list[str]:
-        """Cut a text at every single blank between two other characters; the blank belongs to what follows.
-
-        Byte-pair tokenizers that split at white space never join ids across such a cut.
-        """
-        pieces = text.split(" ")
-        known = self.pieces
-        if any(x not in known and (not x or x[0].isspace() or x[-1].isspace()) for x in pieces):
-            return SINGLE_BLANK.split(text)
-        return pieces
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
+    def encode_following(self, pieces: list[str]) -> list[bytes]:
+        """Ids of distinct pieces that follow a blank, as far as possible from memory."""
         if len(self.pieces) > REMEMBERED:
             self.older, self.pieces = self.pieces, {}
-        cut = [None if any(x in text for x in self.special) else self.cut(text) for text in texts]
-        firsts = iter(self.encode_pieces([x.pop(0) for x in cut if x is not None]))
-        pieces, older = self.pieces, self.older
-        new = []
-        for piece in set().union(*(x for x in cut if x)).difference(pieces):
-            if piece in older:
-                pieces[piece] = older[piece]
-            else:
-                new.append(piece)
-        pieces.update(zip(new, self.encode_new(new), strict=True))
-        found = [self.encode_whole([text])[0] if x is None else next(firsts) + b"".join(map(pieces.__getitem__, x)) for text, x in zip(texts, cut, strict=True)]
+        known, older = self.pieces, self.older
+        for piece in older.keys() & set(pieces).difference(known):
+            known[piece] = older[piece]
+        new = [x for x in pieces if x not in known]
+        known.update(zip(new, self.encode_new(new), strict=True))
+        found = [known[x] for x in pieces]
         for piece in new:
             if len(piece) > LONGEST_REMEMBERED:
-                del pieces[piece]
+                del known[piece]
+        return found
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers.
+
+        Texts are cut at every single blank between two other characters; the blank belongs to what follows. Byte-pair
+        tokenizers that split at white space never join ids across such a cut. Every distinct piece is looked up once.
+        """
+        found: list[bytes] = [b""] * len(texts)
+        plain, stray = [], []
+        for at, text in enumerate(texts):
+            if any(x in text for x in self.special):
+                found[at] = self.encode_whole([text])[0]
+            else:
+                (stray if STRAY_BLANK(text) else plain).append(at)
+        if not plain and not stray:
+            return found
+        by_blank = pc.split_pattern(pa.array([texts[x] for x in plain], pa.string()), " ")
+        cut = pa.concat_arrays([by_blank, pa.array([SINGLE_BLANK.split(texts[x]) for x in stray], pa.list_(pa.string()))])
+        pieces, ends = cut.flatten(), cut.offsets.to_numpy()
+        follows = np.ones(len(pieces), bool)
+        follows[ends[:-1]] = False
+        following = pieces.filter(pa.array(follows)).dictionary_encode()
+        data = self.encode_following(following.dictionary.to_pylist())
+        place = np.empty(len(pieces), np.int64)
+        place[follows] = following.indices.to_numpy()
+        place[~follows] = len(data) + np.arange(len(cut))
+        data += self.encode_pieces(pieces.filter(pa.array(~follows)).to_pylist())
+
+        sizes = np.array([len(x) // 4 for x in data])
+        n = sizes[place]
+        until = np.cumsum(n)
+        shift = (np.cumsum(sizes) - sizes)[place] - (until - n)
+        ids = np.frombuffer(b"".join(data), "<u4")[np.arange(until[-1]) + np.repeat(shift, n)]
+        start = 0
+        for at, end in zip(plain + stray, until[ends[1:] - 1].tolist(), strict=True):
+            found[at] = ids[start:end].tobytes()
+            start = end
         return found
 
 
